@@ -226,6 +226,40 @@ def room_offers(requests: DataFrame, rooms: DataFrame, reservations: DataFrame,
     return exact.select(*cols).unionByName(alt.select(*cols))
 
 
+
+def occupied_alternatives(offers: DataFrame, requests: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Alternative offers whose room is already taken for the requested dates.
+
+    Alternatives ignore dates, so this flags the ones a guest could not
+    actually use, with the number of distinct stays blocking each.
+    """
+    alt = offers.where(F.col("match_kind") == "alternative").select("request_id", "option_no", "room_code")
+    dated = requests.select("request_id", "begin_date", "end_date").where(
+        F.col("begin_date").isNotNull() & F.col("end_date").isNotNull()
+    )
+    pairs = blocking_pairs(alt.join(dated, "request_id"), reservations, ("room_code",))
+    return pairs.groupBy("request_id", "option_no", "room_code").agg(
+        F.countDistinct("code").alias("blocking_stays")
+    )
+
+
+def unmet_demand_by_night(requests: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per requested night: requests wanting it, those without an exact free room, guests asked for."""
+    served = exact.select("request_id").distinct().withColumn("_served", F.lit(True))
+    wanted = requests.where(
+        F.col("begin_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("begin_date") < F.col("end_date"))
+    ).join(served, "request_id", "left")
+    nights = wanted.select(
+        F.explode(F.sequence("begin_date", F.date_sub("end_date", 1))).alias("night"),
+        F.col("_served").isNull().alias("_unmet"),
+        (F.coalesce("adults", F.lit(0)) + F.coalesce("kids", F.lit(0))).alias("_g"),
+    )
+    return nights.groupBy("night").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.col("_unmet").cast("long")).alias("unmet"),
+        F.sum("_g").cast("long").alias("guests_wanted"),
+    )
+
 # Reference SQL (DuckDB dialect), written as the plain nested definitions.
 
 _BLOCKS = """(({i} <= {b} AND {b} < {o}) OR ({i} < {e} AND {e} <= {o}) OR ({b} <= {i} AND {o} <= {e}))"""
@@ -352,3 +386,25 @@ SELECT q.request_id,
             ELSE 'invalid_choice' END AS outcome
 FROM requests q
 """
+
+OCCUPIED_ALTERNATIVES_SQL = _OFFERS + """
+SELECT o.request_id, o.option_no, o.room_code, CAST(count(DISTINCT v.code) AS BIGINT) AS blocking_stays
+FROM offers o JOIN requests q ON q.request_id = o.request_id
+JOIN reservations v ON v.room_code = o.room_code
+WHERE o.match_kind = 'alternative' AND q.begin_date IS NOT NULL AND q.end_date IS NOT NULL
+  AND v.check_in IS NOT NULL AND v.check_out IS NOT NULL
+  AND """ + _BLOCKS.format(i="v.check_in", o="v.check_out", b="q.begin_date", e="q.end_date") + """
+GROUP BY 1, 2, 3
+"""
+
+UNMET_DEMAND_BY_NIGHT_SQL = "WITH " + _EXACT + """,
+w AS (
+  SELECT q.request_id, CAST(d AS DATE) AS night, coalesce(q.adults, 0) + coalesce(q.kids, 0) AS g,
+         q.request_id NOT IN (SELECT request_id FROM exact) AS unmet
+  FROM requests q, unnest(generate_series(q.begin_date, q.end_date - 1, INTERVAL 1 DAY)) t(d)
+  WHERE q.begin_date IS NOT NULL AND q.end_date IS NOT NULL AND q.begin_date < q.end_date
+)
+SELECT night, CAST(count(*) AS BIGINT) AS requests, CAST(sum(CASE WHEN unmet THEN 1 ELSE 0 END) AS BIGINT) AS unmet,
+       CAST(sum(g) AS BIGINT) AS guests_wanted
+FROM w GROUP BY night
+"""

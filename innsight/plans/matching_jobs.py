@@ -99,3 +99,17 @@ def booking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = availability.room_offers(t.requests, t.rooms, t.reservations)
     booked = bookings.book_reservations(t.reservations, t.requests, offers, t.choices)
     return bookings.booking_funnel(t.requests, offers, t.choices, booked)
+
+
+def occupied_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alternative offers whose room is taken for the requested dates."""
+    t = Tables(spark, data_dir)
+    offers = availability.room_offers(t.requests, t.rooms, t.reservations)
+    return availability.occupied_alternatives(offers, t.requests, t.reservations)
+
+
+def unmet_demand_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, unmet requests and guests wanted per requested night."""
+    t = Tables(spark, data_dir)
+    exact = availability.available_rooms(t.requests, t.rooms, t.reservations)
+    return availability.unmet_demand_by_night(t.requests, exact)

@@ -15,6 +15,8 @@ CASES = [
     (jobs.planned_bookings, availability.PLANNED_BOOKINGS_SQL),
     (jobs.batch_double_bookings, availability.BATCH_DOUBLE_BOOKINGS_SQL),
     (jobs.booking_funnel, availability.BOOKING_FUNNEL_SQL),
+    (jobs.occupied_alternatives, availability.OCCUPIED_ALTERNATIVES_SQL),
+    (jobs.unmet_demand_by_night, availability.UNMET_DEMAND_BY_NIGHT_SQL),
     (jobs.stay_list_prices, pricing.STAY_LIST_PRICES_SQL),
     (jobs.lookup_reservations, cancellations.LOOKUP_RESERVATIONS_SQL),
     (jobs.cancellations_by_room, cancellations.CANCELLATIONS_BY_ROOM_SQL),
