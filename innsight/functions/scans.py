@@ -109,3 +109,37 @@ def sliding_neighbours(
         .where("_home")
         .drop("_block", "_home", "_pos")
     )
+
+
+def interval_chains(
+    df: DataFrame, group: list[str], start: str, end: str, tiebreak: str, partitions: int | None = None
+) -> DataFrame:
+    """Label each interval with the chain of touching or overlapping intervals it belongs to.
+
+    Within a group, in (start, tiebreak) order, an interval opens a new
+    chain when its start is after the latest end seen so far.  Adds
+    ``chain``: a struct (start, tiebreak) of the chain's first interval.
+    One range partitioning serves both steps: the latest end before each
+    row, then the last chain opening up to each row, each carried across
+    partition borders by a per-(partition, group) summary.
+    """
+    order = [start, tiebreak]
+    fixed = _fixed(df, group, order, partitions)
+    local = Window.partitionBy("_pid", *group).orderBy(*order)
+    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    across = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+
+    ends = fixed.groupBy("_pid", *group).agg(F.max(end).alias("_s_end"))
+    end_carry = ends.select("_pid", *group, F.max("_s_end").over(across).alias("_c_end"))
+    prev_end = F.greatest(F.max(end).over(earlier), F.col("_c_end"))
+    flagged = (
+        fixed.join(end_carry, ["_pid", *group], "left")
+        .withColumn("_prev_end", prev_end)
+        .withColumn("_opens", F.col("_prev_end").isNull() | (F.col(start) > F.col("_prev_end")))
+        .withColumn("_key", F.when(F.col("_opens"), F.struct(F.col(start).alias("start"), F.col(tiebreak).alias("tiebreak"))))
+    )
+    keys = flagged.groupBy("_pid", *group).agg(F.max("_key").alias("_s_key"))
+    key_carry = keys.select("_pid", *group, F.max("_s_key").over(across).alias("_c_key"))
+    labelled = flagged.withColumn("_l_key", F.max("_key").over(upto)).join(key_carry, ["_pid", *group], "left")
+    return labelled.select(*df.columns, F.coalesce("_l_key", "_c_key").alias("chain"))

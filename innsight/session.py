@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -62,7 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        ctx_dir = spark.sparkContext.getCheckpointDir()
+        # the context appends a random sub-folder; its parent is the shared root
+        root = ctx_dir.rsplit("/", 1)[0] if ctx_dir else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -78,6 +81,6 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's RDD checkpoint folder at ``spark.checkpoint.dir``."""
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")

@@ -22,8 +22,8 @@ def spark():
         shuffle_partitions=8,
         extra_conf={"spark.sql.autoBroadcastJoinThreshold": "10m"},
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -49,3 +49,27 @@ def test_dense_row_numbers_are_consecutive(spark):
     got = [r["rn"] for r in dense_row_numbers(df, ["k"], partitions=6).orderBy("k").collect()]
     assert got == list(range(1, 1001))
     assert statistics.mean(got) == 500.5
+
+
+def test_interval_chains_match_brute_force(spark):
+    from innsight.functions.scans import interval_chains
+
+    rnd = random.Random(11)
+    rows = []
+    for code in range(500):
+        grp = "HOT" if code % 4 else f"g{code % 5}"
+        start = rnd.randint(0, 300)
+        rows.append((grp, code, start, start + rnd.randint(1, 9)))
+    df = spark.createDataFrame(rows, "grp string, code int, s int, e int")
+    got = {r["code"]: (r["chain"]["start"], r["chain"]["tiebreak"]) for r in interval_chains(df, ["grp"], "s", "e", "code", partitions=9).collect()}
+    by_group = {}
+    for g, c, s, e in rows:
+        by_group.setdefault(g, []).append((s, c, e))
+    for items in by_group.values():
+        items.sort()
+        latest, head = None, None
+        for s, c, e in items:
+            if latest is None or s > latest:
+                head = (s, c)
+            latest = e if latest is None else max(latest, e)
+            assert got[c] == head, c
