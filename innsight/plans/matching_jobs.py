@@ -113,3 +113,19 @@ def unmet_demand_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     exact = availability.available_rooms(t.requests, t.rooms, t.reservations)
     return availability.unmet_demand_by_night(t.requests, exact)
+
+
+def first_come_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests booked one by one in arrival order, later ones seeing earlier bookings."""
+    from innsight.operators import allocation
+
+    t = Tables(spark, data_dir)
+    return allocation.first_come_allocation(t.requests, t.rooms, t.reservations)
+
+
+def max_request_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Many requests placed at once into free matching rooms without clashes."""
+    from innsight.operators import allocation
+
+    t = Tables(spark, data_dir)
+    return allocation.max_request_placement(t.requests, t.rooms, t.reservations)
