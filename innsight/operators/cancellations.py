@@ -70,6 +70,12 @@ def remaining_reservations(reservations: DataFrame, status: DataFrame) -> DataFr
     return reservations.select(*RESERVATION_COLUMNS).join(cancelled_codes(status), "code", "left_anti")
 
 
+def cancel_reservations(reservations: DataFrame, cancellations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply answers: (reservations without cancelled codes, one status row per answer)."""
+    status = cancellation_status(cancellations, reservations)
+    return remaining_reservations(reservations, status), status
+
+
 def cancellations_by_room(status: DataFrame, reservations: DataFrame) -> DataFrame:
     """Per room: cancelled and aborted answers, distinct stays, and the cancelled share."""
     taken = status.where(F.col("status").isin("cancelled", "aborted"))

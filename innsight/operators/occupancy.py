@@ -87,6 +87,40 @@ def room_overview(rooms: DataFrame, reservations: DataFrame, as_of=AS_OF, window
     )
 
 
+
+def room_popularity(rooms: DataFrame, reservations: DataFrame, as_of=AS_OF, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Every room's occupied days and popularity score (0 when no stay qualifies)."""
+    occ = occupied_days(reservations, as_of, window_days)
+    return rooms.select("room_code").join(occ, "room_code", "left").select(
+        "room_code",
+        F.coalesce("occupied_days", F.lit(0)).cast("long").alias("occupied_days"),
+        popularity(F.col("occupied_days"), window_days).alias("popularity_score"),
+    )
+
+
+def next_available_checkin(rooms: DataFrame, reservations: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Per room, the earliest check-in among stays open on ``as_of``, else ``as_of``."""
+    as_of_c = as_date(as_of)
+    nxt = (
+        _dated(reservations).where(F.col("check_out") > as_of_c)
+        .groupBy("room_code").agg(F.min("check_in").alias("next_in"))
+    )
+    return rooms.select("room_code").join(nxt, "room_code", "left").select(
+        "room_code", F.coalesce("next_in", as_of_c).alias("next_available_checkin")
+    )
+
+
+def recent_stay_length(rooms: DataFrame, reservations: DataFrame, as_of=AS_OF) -> DataFrame:
+    """Per room, latest check-out minus latest check-in over finished stays, else 0."""
+    as_of_c = as_date(as_of)
+    done = (
+        _dated(reservations).where(F.col("check_out") <= as_of_c)
+        .groupBy("room_code").agg(F.datediff(F.max("check_out"), F.max("check_in")).alias("n"))
+    )
+    return rooms.select("room_code").join(done, "room_code", "left").select(
+        "room_code", F.coalesce("n", F.lit(0)).alias("recent_stay_length")
+    )
+
 def popularity_history(rooms: DataFrame, reservations: DataFrame, as_of_dates, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Each room's popularity score as it stood on each of ``as_of_dates``.
 
@@ -430,3 +464,33 @@ SELECT s.code, s.room_code, r.room_name, s.last_name, s.first_name, s.check_in,
        s.adults, s.kids, CAST(s.check_out - DATE '2024-06-01' AS INTEGER) AS nights_left
 FROM stays s LEFT JOIN rooms r ON r.room_code = s.room_code
 """
+
+ROOM_POPULARITY_SQL = """
+WITH stays AS (
+  SELECT DISTINCT code, room_code, check_in, check_out FROM reservations
+  WHERE check_in IS NOT NULL AND check_out IS NOT NULL
+),
+occ AS (
+  SELECT room_code,
+         sum(least(check_out, DATE '2024-06-01') - greatest(check_in, DATE '2024-06-01' - 180)) AS d
+  FROM stays WHERE check_out > DATE '2024-06-01' - 180 GROUP BY room_code
+)
+SELECT r.room_code, CAST(coalesce(occ.d, 0) AS BIGINT) AS occupied_days,
+       CAST(round(coalesce(occ.d, 0) / 180.0, 2) AS DOUBLE) AS popularity_score
+FROM rooms r LEFT JOIN occ ON occ.room_code = r.room_code
+"""
+
+NEXT_AVAILABLE_CHECKIN_SQL = """
+SELECT r.room_code, coalesce(min(v.check_in), DATE '2024-06-01') AS next_available_checkin
+FROM rooms r LEFT JOIN reservations v
+  ON v.room_code = r.room_code AND v.check_in IS NOT NULL AND v.check_out > DATE '2024-06-01'
+GROUP BY r.room_code
+"""
+
+RECENT_STAY_LENGTH_SQL = """
+SELECT r.room_code, CAST(coalesce(max(v.check_out) - max(v.check_in), 0) AS INTEGER) AS recent_stay_length
+FROM rooms r LEFT JOIN reservations v
+  ON v.room_code = r.room_code AND v.check_in IS NOT NULL AND v.check_out IS NOT NULL
+ AND v.check_out <= DATE '2024-06-01'
+GROUP BY r.room_code
+"""

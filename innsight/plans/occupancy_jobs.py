@@ -58,3 +58,21 @@ def in_house_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays in house on 2024-06-01 with room names."""
     t = Tables(spark, data_dir)
     return occupancy.in_house_guests(t.rooms, t.reservations, REPORT_DAY)
+
+
+def room_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied days and popularity score of every room as of 2024-06-01."""
+    t = Tables(spark, data_dir)
+    return occupancy.room_popularity(t.rooms, t.reservations, REPORT_DAY, 180)
+
+
+def next_available_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest check-in among stays still open on 2024-06-01, per room."""
+    t = Tables(spark, data_dir)
+    return occupancy.next_available_checkin(t.rooms, t.reservations, REPORT_DAY)
+
+
+def recent_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of the latest finished stay per room (maxima taken independently)."""
+    t = Tables(spark, data_dir)
+    return occupancy.recent_stay_length(t.rooms, t.reservations, REPORT_DAY)

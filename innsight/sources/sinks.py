@@ -77,3 +77,19 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType, excl
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)
+
+
+def write_reservations(df: DataFrame, target: str, mode: str, batch_id: str | None = None) -> str | None:
+    """Store booking or cancellation results.
+
+    ``mode="append"`` adds ``df`` to the table folder ``target`` as batch
+    ``batch_id`` (once); ``mode="snapshot"`` writes ``df`` as a new folder at
+    ``target``, refusing any folder the plan reads.
+    """
+    if mode == "append":
+        if not batch_id:
+            raise ValueError("appending needs a batch id, so reruns can be recognised")
+        return append_batch(df, target, batch_id)
+    if mode == "snapshot":
+        return write_snapshot(df, target)
+    raise ValueError(f"unknown mode {mode!r}; use 'append' or 'snapshot'")

@@ -12,6 +12,9 @@ CASES = [
     (jobs.room_calendar, occupancy.ROOM_CALENDAR_SQL),
     (jobs.daily_arrivals_departures, occupancy.DAILY_ARRIVALS_DEPARTURES_SQL),
     (jobs.in_house_guests, occupancy.IN_HOUSE_GUESTS_SQL),
+    (jobs.room_popularity, occupancy.ROOM_POPULARITY_SQL),
+    (jobs.next_available_checkin, occupancy.NEXT_AVAILABLE_CHECKIN_SQL),
+    (jobs.recent_stay_length, occupancy.RECENT_STAY_LENGTH_SQL),
 ]
 
 
