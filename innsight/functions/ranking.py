@@ -17,13 +17,26 @@ from innsight.session import ensure_checkpoint_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def dense_row_numbers(df: DataFrame, order: list[str | Column], name: str = "rn", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` (which must be a total order)."""
+def dense_row_numbers(
+    df: DataFrame,
+    order: list[str | Column],
+    name: str = "rn",
+    partitions: int | None = None,
+    deterministic_input: bool = False,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order`` (which must be a total order).
+
+    Set ``deterministic_input`` when ``df`` is a plain file scan (same rows
+    in the same order on every evaluation): the range boundaries then come
+    out the same each time and the checkpoint is skipped.
+    """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    fixed = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    fixed = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    if not deterministic_input:
+        ensure_checkpoint_dir(spark)
+        fixed = fixed.checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = fixed.withColumn("_mid", mid)
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
@@ -42,11 +55,55 @@ def dense_row_numbers(df: DataFrame, order: list[str | Column], name: str = "rn"
 
 
 def number_within(df: DataFrame, group: str, order: list[str | Column], name: str = "option_no") -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each ``group`` value, in ``order``."""
+    """Add ``name`` = 1, 2, ... within each ``group`` value, in ``order``.
+
+    For groups of bounded size only: the window puts a group in one task.
+    """
     w = Window.partitionBy(group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def number_by_rank(df: DataFrame, group: str, rank: str, name: str = "option_no", block: int = 100_000) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``group``, in order of the integer ``rank``.
+
+    ``rank`` is an order-preserving integer (for example a room's position
+    in the room table).  Rows are numbered inside (group, rank block)
+    windows of at most ``block`` rows, and each block is offset by the
+    sizes of the group's earlier blocks, so no window holds more than one
+    block whatever the group's size.  The block sizes are read off the
+    numbered rows themselves, which share their partitioning.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(rank) / block))
+    local = blocked.withColumn(
+        "_n", F.row_number().over(Window.partitionBy(group, "_blk").orderBy(rank))
+    )
+    sizes = local.groupBy(group, "_blk").agg(F.max("_n").alias("_size"))
+    offsets = sizes.select(
+        group, "_blk",
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    return local.join(offsets, [group, "_blk"]).withColumn(name, (F.col("_off") + F.col("_n")).cast("int")).drop(
+        "_blk", "_n", "_off"
+    )
+
+
+def number_within_large(df: DataFrame, group: str, order: list[str], name: str = "option_no") -> DataFrame:
+    """Like :func:`number_within` for groups of any size.
+
+    Rows get one global rank in (group, order) from
+    :func:`dense_row_numbers`; a row's number is its rank minus the first
+    rank of its group, plus one.  The per-group minimum is a partially
+    aggregated ``min``, so even a group holding most rows is never gathered
+    in one task.
+    """
+    ranked = dense_row_numbers(df, [group, *order], name="_g")
+    first = ranked.groupBy(group).agg(F.min("_g").alias("_g0"))
+    return ranked.join(first, group).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop("_g", "_g0")
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df

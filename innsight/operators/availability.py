@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.ranking import broadcast_if_small, number_within
+from innsight.functions.ranking import broadcast_if_small, dense_row_numbers, number_by_rank, number_within
 from innsight.functions.stays import (
     bucket_of,
     blocks,
@@ -83,15 +83,18 @@ def _request_span(requests: DataFrame):
     return row["lo"], row["hi"]
 
 
-def blocking_pairs(requests: DataFrame, reservations: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def blocking_pairs(
+    requests: DataFrame, reservations: DataFrame, keys: tuple[str, ...] = (), span: tuple | None = None
+) -> DataFrame:
     """Rows of ``requests`` joined to every stay that blocks them.
 
     ``requests`` needs ``begin_date`` and ``end_date`` plus ``keys`` (for
     example ``room_code``) that must also match the stay.  Returns the
     request columns plus ``code``, ``stay_room``; a pair appears once per
-    stay row (copies of a code appear once per copy).
+    stay row (copies of a code appear once per copy).  ``span`` (first and
+    last day of all request spans) may be passed when already known.
     """
-    lo, hi = _request_span(requests)
+    lo, hi = span if span is not None else _request_span(requests)
     if lo is None:
         return requests.limit(0).withColumn("code", F.lit(None).cast("long")).withColumn(
             "stay_room", F.lit(None).cast("string")
@@ -128,6 +131,11 @@ def _bed_ok(bed_pref, bed_type):
     return (pref == "any") | (pref == F.lower(bed_type))
 
 
+def ranked_rooms(rooms: DataFrame) -> DataFrame:
+    """Rooms with ``room_rank``: their position in room-code order (1, 2, ...)."""
+    return dense_row_numbers(rooms.select(*ROOM_COLUMNS), ["room_code"], name="room_rank", deterministic_input=True)
+
+
 def candidate_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     """Rooms meeting each eligible request's room, bed and size wishes (dates ignored).
 
@@ -139,7 +147,7 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     req = eligible_requests(requests, rooms).where(
         F.col("begin_date").isNotNull() & F.col("end_date").isNotNull()
     ).select("request_id", "room_pref", "bed_pref", "begin_date", "end_date", "guests")
-    room_cols = rooms.select(*ROOM_COLUMNS)
+    room_cols = rooms.select(*ROOM_COLUMNS, *(["room_rank"] if "room_rank" in rooms.columns else []))
     named = req.where(F.lower("room_pref") != "any").join(
         room_cols, F.col("room_pref") == room_cols["room_code"]
     ).where(_bed_ok(F.col("bed_pref"), F.col("bed_type")) & (F.col("max_occ") >= F.col("guests")))
@@ -156,7 +164,7 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:
         keyed_rooms,
         (req_kinds["k_bed"].eqNullSafe(keyed_rooms["k_bed2"])) & (req_kinds["k_occ"] == keyed_rooms["max_occ"]),
     ).drop("k_bed", "k_occ", "k_bed2")
-    cols = ["request_id", "begin_date", "end_date", *ROOM_COLUMNS]
+    cols = ["request_id", "begin_date", "end_date", *room_cols.columns]
     return named.select(*cols).unionByName(anyone.select(*cols))
 
 
@@ -164,17 +172,22 @@ def available_rooms(requests: DataFrame, rooms: DataFrame, reservations: DataFra
     """Free rooms meeting each request's wishes, numbered by room code.
 
     Candidates come from :func:`candidate_rooms`; a candidate is dropped
-    when any stay of the same room (exact code) blocks the dates.
+    when any stay of the same room (exact code) blocks the dates.  An
+    ``Any`` request can match most of the inventory, so numbering uses a
+    distributed rank rather than a per-request window.
     Columns: request_id, option_no, then the seven room columns.
     """
-    cand = candidate_rooms(requests, rooms)
+    cand = candidate_rooms(requests, ranked_rooms(rooms))
+    span = _request_span(requests)
     blocked = (
-        blocking_pairs(cand.select("request_id", "room_code", "begin_date", "end_date"), reservations, ("room_code",))
+        blocking_pairs(
+            cand.select("request_id", "room_code", "begin_date", "end_date"), reservations, ("room_code",), span
+        )
         .select("request_id", "room_code")
         .distinct()
     )
     free = cand.join(blocked, ["request_id", "room_code"], "left_anti")
-    return number_within(free, "request_id", ["room_code"]).select("request_id", "option_no", *ROOM_COLUMNS)
+    return number_by_rank(free, "request_id", "room_rank").select("request_id", "option_no", *ROOM_COLUMNS)
 
 
 def alternative_rooms(requests: DataFrame, rooms: DataFrame, k: int = ALTERNATIVES) -> DataFrame:
@@ -237,7 +250,7 @@ def occupied_alternatives(offers: DataFrame, requests: DataFrame, reservations:
     dated = requests.select("request_id", "begin_date", "end_date").where(
         F.col("begin_date").isNotNull() & F.col("end_date").isNotNull()
     )
-    pairs = blocking_pairs(alt.join(dated, "request_id"), reservations, ("room_code",))
+    pairs = blocking_pairs(alt.join(dated, "request_id"), reservations, ("room_code",), _request_span(requests))
     return pairs.groupBy("request_id", "option_no", "room_code").agg(
         F.countDistinct("code").alias("blocking_stays")
     )

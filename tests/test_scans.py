@@ -73,3 +73,16 @@ def test_interval_chains_match_brute_force(spark):
                 head = (s, c)
             latest = e if latest is None else max(latest, e)
             assert got[c] == head, c
+
+
+def test_number_by_rank_across_blocks(spark):
+    from innsight.functions.ranking import number_by_rank
+
+    rnd = random.Random(2)
+    rows = [(g, r) for g in range(4) for r in rnd.sample(range(1, 400), 60 if g else 200)]
+    df = spark.createDataFrame(rows, "g int, r long")
+    got = {(x["g"], x["r"]): x["n"] for x in number_by_rank(df, "g", "r", name="n", block=17).collect()}
+    for g in range(4):
+        ranks = sorted(r for gg, r in rows if gg == g)
+        for i, r in enumerate(ranks):
+            assert got[(g, r)] == i + 1
