@@ -105,15 +105,25 @@ def nights_in_range(check_in, check_out, lo, hi_excl) -> Column:
     return F.greatest(F.datediff(stop, start), F.lit(0))
 
 
+def one_per_code(rows: DataFrame) -> DataFrame:
+    """Collapse copies of a reservation (rows sharing ``code``) to one row.
+
+    Copies are rare, so a map-side partial aggregate would only spend time
+    and memory without shrinking the shuffle; rows are hash-partitioned on
+    ``code`` (an evenly spread key) and de-duplicated after the exchange.
+    """
+    return rows.repartition("code").dropDuplicates(["code"])
+
+
 def distinct_stays(reservations: DataFrame, *columns: str) -> DataFrame:
     """One row per reservation code, keeping ``columns``.
 
     Rows that share a code are copies of one booking, so any copy will do.
-    Projecting first keeps the de-duplicating shuffle (hashed on ``code``,
-    which spreads evenly) as narrow as the job allows.
+    Projecting first keeps the de-duplicating shuffle as narrow as the job
+    allows.
     """
     cols = ["code", *[c for c in columns if c != "code"]]
-    return reservations.select(*cols).dropDuplicates(["code"])
+    return one_per_code(reservations.select(*cols))
 
 
 def dated_stays(reservations: DataFrame, *columns: str) -> DataFrame:

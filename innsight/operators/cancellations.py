@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions.stays import one_per_code
 from innsight.schemas import RESERVATION_COLUMNS
 
 
@@ -29,7 +30,7 @@ def lookup_reservations(cancellations: DataFrame, reservations: DataFrame) -> Da
     stays = (
         reservations.join(asked, "code", "left_semi")
         .select("code", "room_code", "check_in", "check_out", "last_name", "first_name")
-        .dropDuplicates(["code"])
+        .transform(one_per_code)
     )
     return cancellations.select("cancel_id", "code").join(stays, "code").select(
         "cancel_id", "code", "room_code", "check_in", "check_out", "last_name", "first_name"
@@ -81,7 +82,7 @@ def cancellations_by_room(status: DataFrame, reservations: DataFrame) -> DataFra
     taken = status.where(F.col("status").isin("cancelled", "aborted"))
     codes = reservations.select("code", "room_code").join(
         taken.select("code").distinct(), "code", "left_semi"
-    ).dropDuplicates(["code"])
+    ).transform(one_per_code)
     per_room = taken.join(codes, "code").groupBy("room_code").agg(
         F.sum(F.when(F.col("status") == "cancelled", 1).otherwise(0)).cast("long").alias("cancelled"),
         F.sum(F.when(F.col("status") == "aborted", 1).otherwise(0)).cast("long").alias("aborted"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions.stays import one_per_code
 from innsight.schemas import RESERVATION_COLUMNS, ROOM_COLUMNS
 
 
@@ -39,7 +40,7 @@ def flag_reservations(reservations: DataFrame, rooms: DataFrame, deduplicate: bo
     """One row per code (copies collapsed) with its ``problem``, null when valid."""
     rows = reservations.select(*RESERVATION_COLUMNS)
     if deduplicate:
-        rows = rows.dropDuplicates(["code"])
+        rows = rows.transform(one_per_code)
     known = rooms.select(F.col("room_code").alias("_known")).distinct()
     joined = rows.join(known, rows["room_code"] == known["_known"], "left")
     return joined.select(*RESERVATION_COLUMNS, reservation_problem(F.col("_known").isNotNull()).alias("problem"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.functions.stays import as_date, dated_stays, night_dates
+from innsight.functions.stays import as_date, dated_stays, night_dates, one_per_code
 from innsight.schemas import ROOM_COLUMNS
 
 AS_OF = dt.date(2024, 6, 1)
@@ -261,7 +261,7 @@ def daily_arrivals_departures(reservations: DataFrame) -> DataFrame:
     Each stay emits an arrival event, a departure event and one in-house
     event per night; a single aggregation by day counts them all.
     """
-    stays = reservations.select("code", "check_in", "check_out").dropDuplicates(["code"])
+    stays = reservations.select("code", "check_in", "check_out").transform(one_per_code)
     events = stays.select(
         F.explode(
             F.concat(
@@ -289,7 +289,7 @@ def in_house_guests(rooms: DataFrame, reservations: DataFrame, day=AS_OF) -> Dat
     stays = (
         reservations.where((F.col("check_in") <= d) & (F.col("check_out") > d))
         .select("code", "room_code", "last_name", "first_name", "check_in", "check_out", "adults", "kids")
-        .dropDuplicates(["code"])
+        .transform(one_per_code)
     )
     return stays.join(rooms.select("room_code", "room_name"), "room_code", "left").select(
         "code",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.scans import scan_before, sliding_neighbours
 from innsight.functions.stays import dated_stays, distinct_stays, night_dates
+from innsight.session import ensure_checkpoint_dir
 
 
 def _valid_stays(reservations: DataFrame, *columns: str) -> DataFrame:
@@ -25,13 +26,21 @@ def double_bookings(reservations: DataFrame) -> DataFrame:
     with (check-ins before ``o``) - (check-outs on or before ``i``) - 1
     others.  The running counts are over days, so their windows are bounded
     by the calendar, not by how many stays a room has.  ``first_clash`` is
-    the smallest other code holding one of the stay's nights, from the two
-    smallest codes per (room, night).
+    the smallest other code holding one of the stay's nights, read from the
+    two smallest codes of each (room, night), which a partial top-2 keeps
+    small before any shuffle.
     """
     stays = _valid_stays(reservations).where(F.col("room_code").isNotNull())
-    ins = stays.groupBy("room_code", F.col("check_in").alias("day")).agg(F.count(F.lit(1)).alias("n_in"))
-    outs = stays.groupBy("room_code", F.col("check_out").alias("day")).agg(F.count(F.lit(1)).alias("n_out"))
-    days = ins.join(outs, ["room_code", "day"], "full").fillna(0, ["n_in", "n_out"])
+    events = stays.select(
+        "room_code",
+        F.explode(
+            F.array(
+                F.struct(F.col("check_in").alias("day"), F.lit(1).alias("n_in"), F.lit(0).alias("n_out")),
+                F.struct(F.col("check_out").alias("day"), F.lit(0).alias("n_in"), F.lit(1).alias("n_out")),
+            )
+        ).alias("e"),
+    ).select("room_code", "e.*")
+    days = events.groupBy("room_code", "day").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
     w = Window.partitionBy("room_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     cum = days.select(
         "room_code", "day",
@@ -45,16 +54,21 @@ def double_bookings(reservations: DataFrame) -> DataFrame:
         .join(at_in, ["room_code", "check_in"])
         .withColumn("clashes", (F.col("ins_before") - F.col("outs_upto") - 1).cast("long"))
         .where(F.col("clashes") > 0)
+        .select("code", "room_code", "check_in", "check_out", "clashes")
     )
-    nights = stays.select("code", "room_code", F.explode(night_dates("check_in", "check_out")).alias("night"))
-    m1 = nights.groupBy("room_code", "night").agg(F.min("code").alias("m1"))
-    m2 = (
-        nights.join(m1, ["room_code", "night"])
-        .where(F.col("code") != F.col("m1"))
+    ensure_checkpoint_dir(reservations.sparkSession)
+    counted = counted.checkpoint(eager=True)
+    # a stay without clashes holds its nights alone, so only clashing stays
+    # can share a night: the night-level pass is limited to them
+    nights = counted.select("code", "room_code", F.explode(night_dates("check_in", "check_out")).alias("night"))
+    lowest = Window.partitionBy("room_code", "night").orderBy("code")
+    lows = (
+        nights.withColumn("_r", F.row_number().over(lowest))
+        .where(F.col("_r") <= 2)
         .groupBy("room_code", "night")
-        .agg(F.min("code").alias("m2"))
+        .agg(F.min("code").alias("m1"), F.max("code").alias("m2"), F.count(F.lit(1)).alias("k"))
+        .where(F.col("k") == 2)
     )
-    lows = m1.join(m2, ["room_code", "night"], "left")
     first = (
         nights.join(lows, ["room_code", "night"])
         .select("code", F.when(F.col("m1") == F.col("code"), F.col("m2")).otherwise(F.col("m1")).alias("other"))

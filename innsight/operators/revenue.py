@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.stays import month_starts, night_dates, nights_in_range
+from innsight.functions.stays import month_starts, night_dates, nights_in_range, one_per_code
 from innsight.functions.text import tidy
 
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -38,7 +38,7 @@ def year_stays(reservations: DataFrame, year: int) -> DataFrame:
             (F.col("check_in") >= F.lit(lo)) & (F.col("check_in") < F.lit(hi)) & F.col("check_out").isNotNull()
         )
         .select("code", "room_code", "check_in", "check_out", "rate")
-        .dropDuplicates(["code"])
+        .transform(one_per_code)
     )
 
 
@@ -112,7 +112,7 @@ def room_year_revenue(reservations: DataFrame, first_year: int, last_year: int)
     stays = (
         reservations.where((F.col("check_in") >= F.lit(lo)) & (F.col("check_in") < F.lit(hi)) & F.col("check_out").isNotNull())
         .select("code", "room_code", "check_in", "check_out", "rate")
-        .dropDuplicates(["code"])
+        .transform(one_per_code)
     )
     year = F.year("check_in")
     year_end = F.make_date(year + 1, F.lit(1), F.lit(1))
@@ -171,7 +171,7 @@ def daily_rate_and_revpar(rooms: DataFrame, reservations: DataFrame) -> DataFram
     stays = (
         reservations.where(F.col("check_in").isNotNull() & F.col("check_out").isNotNull())
         .select("code", "room_code", "check_in", "check_out", "rate")
-        .dropDuplicates(["code"])
+        .transform(one_per_code)
         .join(rooms.select("room_code"), "room_code", "left_semi")
     )
     parts = _stay_months(stays, None).where(F.col("nights") > 0)
