@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # checkpoints cut lineage inside a job; Spark removes them once unused
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen reservation codes, per-room totals) can outgrow
     # memory; RocksDB keeps it on local disk and checkpoints it to shared storage.
     "spark.sql.streaming.stateStore.providerClass":
