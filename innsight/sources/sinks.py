@@ -3,11 +3,15 @@
 Parquet folders have no row delete, and overwriting a folder that the same
 plan reads destroys it.  So removals produce a *new* snapshot folder, and
 additions go to one folder per batch that is written once: a rerun of a
-committed batch is a no-op, which makes reruns after a stop safe.
+committed batch is a no-op, which makes reruns after a stop safe.  Every
+folder is written under a fresh staging name and renamed into place when
+complete; nothing here overwrites or deletes existing files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,14 +33,37 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 
 def list_committed(spark: SparkSession, folder: str) -> list[str]:
-    """Committed sub-folders of ``folder``, in name order."""
+    """Committed sub-folders of ``folder`` (staging folders excluded), in name order."""
     if not path_exists(spark, folder):
         return []
     fs, p = _fs_path(spark, folder)
-    subdirs = sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+    subdirs = sorted(
+        str(s.getPath().toString()) for s in fs.listStatus(p)
+        if s.isDirectory() and ".staging-" not in s.getPath().getName()
+    )
     return [d for d in subdirs if committed(spark, d)]
 
 
+def _publish(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a fresh staging folder, then rename it to ``path``.
+
+    Nothing is ever overwritten or deleted: a write that dies leaves only
+    its own staging folder behind, and the rename makes a finished write
+    appear at ``path`` all at once.
+    """
+    spark = df.sparkSession
+    target = path.rstrip("/")
+    staging = f"{target}.staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs, src = _fs_path(spark, staging)
+    _, dst = _fs_path(spark, target)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish {staging} as {target}: the target exists or the rename failed")
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new Parquet folder; refuse to touch an existing one.
 
@@ -50,7 +77,7 @@ def write_snapshot(df: DataFrame, path: str) -> str:
         raise ValueError(f"refusing to write {path}: the plan reads from it")
     if committed(spark, path):
         return path
-    df.write.mode("overwrite").parquet(path)
+    _publish(df, path)
     return path
 
 
@@ -67,7 +94,7 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str, skip_empty: bool
         return path
     if skip_empty and df.isEmpty():
         return None
-    df.write.mode("overwrite").parquet(path)
+    _publish(df, path)
     return path
 
 
