@@ -273,7 +273,7 @@ def unmet_demand_by_night(requests: DataFrame, exact: DataFrame) -> DataFrame:
         F.sum("_g").cast("long").alias("guests_wanted"),
     )
 
-# Reference SQL (DuckDB dialect), written as the plain nested definitions.
+# The same results stated in DuckDB SQL, written as the plain nested definitions.
 
 _BLOCKS = """(({i} <= {b} AND {b} < {o}) OR ({i} < {e} AND {e} <= {o}) OR ({b} <= {i} AND {o} <= {e}))"""
 

@@ -99,7 +99,7 @@ def cancellations_by_room(status: DataFrame, reservations: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in DuckDB SQL.
 
 LOOKUP_RESERVATIONS_SQL = """
 SELECT c.cancel_id, v.code, v.room_code, v.check_in, v.check_out, v.last_name, v.first_name

@@ -70,7 +70,7 @@ def new_keys(delivery: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return delivery.dropDuplicates([key]).join(target.select(key), key, "left_anti")
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in DuckDB SQL.
 
 ROOMS_INTAKE_SQL = """
 SELECT *, coalesce(room_code IS NOT NULL AND room_code <> '' AND beds IS NOT NULL AND max_occ IS NOT NULL

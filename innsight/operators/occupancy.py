@@ -305,7 +305,7 @@ def in_house_guests(rooms: DataFrame, reservations: DataFrame, day=AS_OF) -> Dat
     )
 
 
-# Reference SQL (DuckDB dialect, over tables registered under their own
+# The same results stated in DuckDB SQL (over tables registered under their own
 # names) stating what the jobs above return; the tests compare against it.
 
 OCCUPIED_DAYS_SQL = """

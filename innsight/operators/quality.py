@@ -223,7 +223,7 @@ def request_lead_times(requests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results stated in DuckDB SQL.
 
 _DISTINCT = "SELECT DISTINCT code, room_code, check_in, check_out, rate, adults, kids FROM reservations"
 

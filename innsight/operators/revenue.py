@@ -190,7 +190,7 @@ def daily_rate_and_revpar(rooms: DataFrame, reservations: DataFrame) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) for the reports above.
+# The same results stated in DuckDB SQL for the reports above.
 
 _YEAR_NIGHTS = """
 WITH stays AS (

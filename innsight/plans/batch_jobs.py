@@ -136,7 +136,7 @@ def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly_close(spark, data_dir)
 
 
-# Reference SQL (DuckDB dialect) for the nightly close: cancellations first,
+# The same results stated in DuckDB SQL for the nightly close: cancellations first,
 # then offers and bookings against what remains, codes after every earlier one.
 
 NIGHTLY_CLOSE_SQL = (

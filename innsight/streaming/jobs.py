@@ -213,7 +213,7 @@ def run_monthly_revenue(
     )
 
 
-# Reference SQL (DuckDB dialect) for the two streams without a batch twin.
+# The same results stated in DuckDB SQL for the two streams without a batch twin.
 
 CANCELLATIONS_APPLY_SQL = """
 SELECT * FROM reservations

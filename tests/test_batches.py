@@ -60,5 +60,5 @@ def test_nightly_close_is_restartable(spark, data_copy):
     assert new.select("code").distinct().count() == new.count()
 
 
-def test_nightly_close_matches_reference_sql(spark, data_copy):
+def test_nightly_close_matches_duckdb_sql(spark, data_copy):
     assert_same(batch_jobs.nightly_close(spark, data_copy), data_copy, batch_jobs.NIGHTLY_CLOSE_SQL)

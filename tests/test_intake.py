@@ -27,7 +27,7 @@ def data_copy(odd_dir):
     ],
     ids=["rooms", "reservations", "requests", "upsert"],
 )
-def test_intake_matches_reference_and_reruns(spark, data_copy, job, sql):
+def test_intake_matches_sql_and_reruns(spark, data_copy, job, sql):
     assert_same(job(spark, data_copy), data_copy, sql)
     assert_same(job(spark, data_copy), data_copy, sql)
 
