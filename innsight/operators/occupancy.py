@@ -305,8 +305,8 @@ def in_house_guests(rooms: DataFrame, reservations: DataFrame, day=AS_OF) -> Dat
     )
 
 
-# The same results stated in DuckDB SQL (over tables registered under their own
-# names) stating what the jobs above return; the tests compare against it.
+# The same results stated in DuckDB SQL, over tables registered under their
+# own names; the tests compare the jobs above against it.
 
 OCCUPIED_DAYS_SQL = """
 WITH stays AS (

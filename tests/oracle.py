@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with reference SQL run by DuckDB over the same files."""
+"""Compare a Spark DataFrame with SQL run by DuckDB over the same files."""
 
 from __future__ import annotations
 
