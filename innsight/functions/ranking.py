@@ -90,20 +90,6 @@ def number_by_rank(df: DataFrame, group: str, rank: str, name: str = "option_no"
     )
 
 
-def number_within_large(df: DataFrame, group: str, order: list[str], name: str = "option_no") -> DataFrame:
-    """Like :func:`number_within` for groups of any size.
-
-    Rows get one global rank in (group, order) from
-    :func:`dense_row_numbers`; a row's number is its rank minus the first
-    rank of its group, plus one.  The per-group minimum is a partially
-    aggregated ``min``, so even a group holding most rows is never gathered
-    in one task.
-    """
-    ranked = dense_row_numbers(df, [group, *order], name="_g")
-    first = ranked.groupBy(group).agg(F.min("_g").alias("_g0"))
-    return ranked.join(first, group).withColumn(name, (F.col("_g") - F.col("_g0") + 1).cast("int")).drop("_g", "_g0")
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df
