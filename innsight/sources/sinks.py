@@ -22,6 +22,23 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified, normalised URI (scheme and authority included)."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p).toUri().normalize().toString()).rstrip("/")
+
+
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Whether the plan of ``df`` reads ``path`` or anything beneath it."""
+    spark = df.sparkSession
+    target = qualified(spark, path)
+    for f in df.inputFiles():
+        src = qualified(spark, f)
+        if src == target or src.startswith(target + "/"):
+            return True
+    return False
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
@@ -71,9 +88,7 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     of the same job and returned as is, so reruns are no-ops.
     """
     spark = df.sparkSession
-    inputs = {f.rstrip("/") for f in df.inputFiles()}
-    target = path.rstrip("/")
-    if any(f == target or f.startswith(target + "/") for f in inputs):
+    if reads_from(df, path):
         raise ValueError(f"refusing to write {path}: the plan reads from it")
     if committed(spark, path):
         return path
