@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from innsight.operators import availability, cancellations
 from innsight.plans import batch_jobs
-from innsight.schemas import RESERVATION_COLUMNS
+from innsight.schemas import RESERVATION_COLUMNS, TABLES
 from tests.oracle import assert_same
 
 
@@ -17,8 +17,8 @@ from tests.oracle import assert_same
 def data_copy(sf_small):
     """A private copy of the small tables, so each test has its own store."""
     d = tempfile.mkdtemp(prefix="innsight-data-")
-    for name in os.listdir(sf_small):
-        shutil.copy(os.path.join(sf_small, name), d)
+    for name in TABLES:
+        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), d)
     return d
 
 
