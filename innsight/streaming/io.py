@@ -56,7 +56,7 @@ def read_all_batches(spark: SparkSession, out_dir: str, schema: T.StructType) ->
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     return (
         spark.read.schema(schema).option("basePath", out_dir).parquet(*dirs)
-        .withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("long"))
+        .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("long"))
     )
 
 
