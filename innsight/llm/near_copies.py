@@ -3,21 +3,24 @@
 Two texts link when ``100 * |A and B| >= percent * |A or B|`` for their sets
 of five-word shingles.  The join works in four steps:
 
-1. Equal sets become one class.  Classes fall into size bands, each twice as
-   wide as the one below.  A band cuts the universe of shingle hashes into
-   segments; a class's shingles in one segment form one signature.  It signs
-   for its own band, and for the band below if a partner may lie there.
-2. Linked sets differ in at most H shingles, so at most H of a class's
-   signatures can miss from its partner, and of its S signatures at least
-   S - H are shared.  Each class may therefore pass over its S - H - 1
-   costliest signatures, those with the most holders; whoever shares fewer
-   than S - H has no partner.  Common passages drop out here, without a cap.
-   Small sets have segments so narrow that each holds one shingle.
-3. Classes that still share a signature are compared exactly: first with the
-   holder that shares most, then across the components that are left.
-4. Components of the verified links give every text its group.
-
-Segments of large sets could hold so many shingles together that S doesn't
+1. Equal sets become one class.  Classes fall into size bands, and a band
+   cuts the universe of shingle hashes into segments.  A class's shingles in
+   one segment form one signature.  It signs for its own band, and for the
+   band below if a partner may lie there.  The lowest band, sets of fewer than
+   SMALL shingles, has segments so narrow that each holds one shingle.
+2. Linked sets differ in at most H shingles, so at most H of a class's S
+   signatures are missing from its partner, and S - H are shared.  A class may
+   therefore pass over its S - H - 1 costliest signatures, those with the most
+   holders; whoever shares fewer than S - H has no partner.  Common passages
+   drop out here, without a cap.
+3. A signature that nobody else holds proves a shingle that no partner has.
+   Their number bounds the size of a possible partner, which spares most
+   comparisons within large groups of similar texts.
+4. What is left is compared exactly: first with the holder that has least of
+   its own, then across the components that this leaves.  Components of the
+   verified links give every text its group.
+
+A large set's segments could hold so many shingles together that S doesn't
 exceed H; with the sizes used here that has a chance below 1e-11 a set.
 """
 
@@ -30,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innsight.functions.ranking import broadcast_if_small
 from innsight.llm.components import components
 from innsight.llm.packing import PACKED, pack, runs, unpack
 from innsight.llm.rows import part_count, saved
@@ -37,9 +41,12 @@ from innsight.llm.words import distinct_by_row, mix, shingles, slices, split_wor
 
 WORDS = 5
 PERCENT = 75
-SMALL = 128
-DENSITY = 0.6
+SMALL = 512
+MOST = 0xFFFF
+DENSITY = 0.5
 BUFFER = 1_000_000
+_HOLDERS = "signature long, class long, n int, most int"
+BROADCAST_TEXTS = 1_000_000
 
 
 def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,70 +63,83 @@ def _classes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)), np.uint64(0))
 
 
-def signatures(
-    hashes: np.ndarray, ends: np.ndarray, classes: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(signature, class, least number that a partner shares) of each set and band it signs for."""
+def signatures(hashes: np.ndarray, ends: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """(signature, class, size and number of signatures) of each set and band it signs for."""
     sizes = np.diff(ends)
-    band = np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-    low = np.int64(1) << band
+    lowest = SMALL.bit_length() - 2
+    band = np.maximum(np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64), lowest)
     found = []
-    for below in (False, True):
-        chosen = np.flatnonzero((sizes > 0) & (100 * (low - 1) >= percent * sizes if below else True))
+    for below in (0, 1):
+        chosen = np.flatnonzero(
+            (band > lowest) & (100 * ((1 << band) - 1) >= percent * sizes) if below else sizes > 0)
         if not len(chosen):
             continue
         n, own = sizes[chosen], band[chosen] - below
-        partner = low[chosen] - 1 if below else n * 100 // percent
-        differ = (n + partner) * (100 - percent) // (100 + percent)
-        top = np.int64(2) << own
-        segments = np.where(top <= SMALL, np.int64(1) << 32, (DENSITY * top).astype(np.int64)).astype(np.uint64)
+        segments = np.where(own == lowest, 1 << 32, (DENSITY * (2 << own)).astype(np.int64)).astype(np.uint64)
         members = np.repeat(ends[chosen] - np.cumsum(n) + n, n) + np.arange(n.sum())
         row = np.repeat(np.arange(len(chosen)), n)
         segment = (hashes[members] >> np.uint64(32)) * segments[row] >> np.uint64(32)
         at = runs(row, segment)
-        sign = mix(np.add.reduceat(mix(hashes[members] + own[row].astype(np.uint64)), at) + segment[at])
+        sign = mix(np.add.reduceat(mix(hashes[members] + own[row].astype(np.uint64)), at) + segment[at]) | np.uint64(1)
         held = np.bincount(row[at], minlength=len(chosen))
         # a class signs for two bands under two names, told apart by the lowest bit
         name = classes[chosen] & ~np.uint64(1) | np.uint64(below)
-        found.append((sign, name[row[at]], np.maximum(held - differ, 1)[row[at]]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (hashes[:0], hashes[:0], hashes[:0])
+        size = np.minimum(n, MOST) << 16 | np.minimum(held, MOST)
+        found.append((sign, name[row[at]], size[row[at]]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (hashes[:0], hashes[:0], sizes[:0])
 
 
 def _shared(table: pa.Table, parts: int) -> pa.Table:
-    """Of one part's signatures, those with several holders, dealt on by holder with the number of holders."""
-    keys, members, needs = unpack(table)
+    """One part's signatures with several holders, dealt on by holder with the number of holders.
+
+    Signature 0 carries a class's size and number of signatures.
+    """
+    members, keys, sizes = unpack(table)
     order = np.lexsort((members, keys))
-    keys, members, needs = keys[order], members[order], needs[order]
-    at = runs(keys, members)  # equal sets of several slices count once
-    keys, members, needs = keys[at], members[at], needs[at]
+    order = order[runs(keys[order], members[order])]  # equal sets of several slices count once
+    keys, members, sizes = keys[order], members[order], sizes[order]
     at = runs(keys)
     holders = np.repeat(np.diff(np.append(at, len(keys))), np.diff(np.append(at, len(keys))))
     many = holders > 1
-    holders = np.minimum(holders[many], (1 << 20) - 1)
-    needs = np.minimum(needs[many], 4095)
-    return pa.Table.from_batches([pack(keys[many], members[many], holders << 12 | needs, parts, by_member=True)])
+    keys, members, sizes, holders = keys[many], members[many], sizes[many], holders[many]
+    names, first = np.unique(members, return_index=True)
+    return pa.Table.from_batches([pack(
+        np.concatenate([keys, np.zeros(len(names), np.uint64)]), np.concatenate([members, names]),
+        np.concatenate([np.minimum(holders, 0xFFFFFFFF), sizes[first]]), parts, by_member=True)])
 
 
-def _cheapest(table: pa.Table, parts: int) -> pa.Table:
-    """Each class passes over its costliest signatures; the rest go back to parts by signature."""
+def _cheapest(table: pa.Table, parts: int, percent: int) -> pa.Table:
+    """Each class's cheapest signatures, dealt back by signature with its size and its largest possible partner."""
     keys, members, weights = unpack(table)
-    holders, needs = weights >> 12, (weights & 4095).astype(np.int64)
-    order = np.lexsort((keys, holders, members))
-    keys, members, holders, needs = keys[order], members[order], holders[order], needs[order]
+    order = np.lexsort((keys, weights, keys > 0, members))
+    keys, members, weights = keys[order], members[order], weights[order].astype(np.int64)
     at = runs(members)
-    sizes = np.diff(np.append(at, len(members)))
-    place = np.arange(len(members)) - np.repeat(at, sizes)
-    kept = place <= np.repeat(sizes, sizes) - needs
-    popular = np.repeat(np.add.reduceat(holders, at, dtype=np.int64), sizes) if len(at) else holders
-    return pa.Table.from_batches(
-        [pack(keys[kept], members[kept], np.minimum(popular[kept], 0xFFFFFFFF), parts)])
+    sizes = weights[at]
+    n, held = sizes >> 16, sizes & MOST
+    counts = np.diff(np.append(at, len(members)))
+    notes = np.add.reduceat(keys == 0, at, dtype=np.int64) if len(at) else counts
+    shared = counts - notes
+    below = (members[at] & np.uint64(1)).astype(np.int64)
+    low = 1 << np.floor(np.log2(np.maximum(n, 1))).astype(np.int64)
+    partner = np.where(below == 1, low - 1, n * 100 // percent)
+    one_each = held == n
+    need = np.where(one_each, -(-percent * n // 100), held - (n + partner) * (100 - percent) // (100 + percent))
+    # at most n minus the unshared signatures can be common, and both sizes together at most that times this ratio
+    most = (n - (held - shared)) * (100 + percent) // percent - n
+    huge = (n >= MOST) | (held >= MOST)
+    need, most = np.where(huge, 1, np.maximum(need, 1)), np.where(huge, MOST, np.clip(most, 0, MOST))
+    place = np.arange(len(members)) - np.repeat(at + notes, counts)
+    kept = (keys > 0) & (place <= np.repeat(shared - need, counts))
+    kept &= np.repeat(100 * most >= percent * n, counts)
+    room = np.repeat(np.where(huge, 0, n) << 16 | most, counts)
+    return pa.Table.from_batches([pack(keys[kept], members[kept], room[kept], parts)])
 
 
 def _stars(table: pa.Table) -> pa.Table:
-    """Every holder of a signature beside the one that shares most."""
-    keys, members, popular = unpack(table)
-    members = members & ~np.uint64(1)
-    order = np.lexsort((members, ~popular, keys))
+    """Every holder of a signature beside the one with most room for partners."""
+    keys, members, room = unpack(table)
+    members, room = members & ~np.uint64(1), room.astype(np.int64)
+    order = np.lexsort((members, (room >> 16) - (room & MOST), keys))
     keys, members = keys[order], members[order]
     at = runs(keys)
     hub = np.repeat(members[at], np.diff(np.append(at, len(keys))))
@@ -172,6 +192,10 @@ def near_copy_groups(
                 [batch.column(key), batch.column("text_key"), pa.array(np.diff(ends)), pa.array(classes)],
                 [key, "text_key", "n_shingles", "class"])
 
+    def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        signs, members, needs = (np.concatenate(x) for x in zip(*held, strict=True))
+        return pack(members, signs, needs, parts, by_member=True, of_key=True)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = [], 0, set()
         for batch in slices(batches, text):
@@ -186,17 +210,17 @@ def near_copy_groups(
             held.append(tuple(x[live] for x in found))
             size += int(live.sum())
             if size >= BUFFER:
-                yield pack(*(np.concatenate(x) for x in zip(*held, strict=True)), parts)
+                yield packed(held)
                 held, size, seen = [], 0, set()
         if size:
-            yield pack(*(np.concatenate(x) for x in zip(*held, strict=True)), parts)
+            yield packed(held)
 
     keyed = docs.select(key, text, F.xxhash64(text).alias("text_key"))
     rows = saved(keyed.mapInArrow(describe, f"`{key}` {kind}, text_key long, n_shingles long, class long"))
     holders = saved(
         docs.select(text).mapInArrow(sign, PACKED)
         .groupBy("part").applyInArrow(lambda t: _shared(t, parts), PACKED)
-        .groupBy("part").applyInArrow(lambda t: _cheapest(t, parts), PACKED)
+        .groupBy("part").applyInArrow(lambda t: _cheapest(t, parts, percent), PACKED)
     )
     pairs = saved(holders.groupBy("part").applyInArrow(_stars, "a long, b long").distinct())
     sets = _shingle_sets(keyed, rows, holders, text, words)
@@ -204,13 +228,15 @@ def near_copy_groups(
     roots = components(links)
 
     # what the first comparison left apart: holders of one signature in different components
-    member = holders.mapInArrow(_open_rows, "signature long, class long")
+    member = holders.mapInArrow(_open_rows, _HOLDERS)
     placed = member.distinct().join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "root", F.coalesce("root", "class"))
     split = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
     apart = placed.join(split.select("signature"), "signature")
-    other = apart.select("signature", F.col("class").alias("b"), F.col("root").alias("root_b"))
-    rest = apart.withColumnRenamed("class", "a").join(other, "signature").where("a < b and root <> root_b")
+    other = apart.select(
+        "signature", F.col("class").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("most").alias("most_b"))
+    rest = apart.withColumnRenamed("class", "a").join(other, "signature").where(
+        "a < b and root <> root_b and n <= most_b and n_b <= most")
     rest = saved(rest.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     more = saved(_verified(rest, sets, percent))
     if not more.isEmpty():
@@ -227,9 +253,12 @@ def near_copy_groups(
 
 def _open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, members, _ = unpack(pa.Table.from_batches([batch]))
+        keys, members, room = unpack(pa.Table.from_batches([batch]))
+        room = room.astype(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array((members & ~np.uint64(1)).view(np.int64))], ["signature", "class"])
+            [pa.array(keys.view(np.int64)), pa.array((members & ~np.uint64(1)).view(np.int64)),
+             pa.array((room >> 16).astype(np.int32)), pa.array((room & MOST).astype(np.int32))],
+            ["signature", "class", "n", "most"])
 
 
 def _shingle_sets(keyed: DataFrame, rows: DataFrame, holders: DataFrame, text: str, words: int) -> DataFrame:
@@ -240,9 +269,9 @@ def _shingle_sets(keyed: DataFrame, rows: DataFrame, holders: DataFrame, text: s
             sets = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(sets, pa.binary())], ["class", "shingles"])
 
-    wanted = holders.mapInArrow(_open_rows, "signature long, class long").select("class").distinct()
+    wanted = holders.mapInArrow(_open_rows, _HOLDERS).select("class").distinct()
     one = rows.groupBy("class").agg(F.min("text_key").alias("text_key")).join(wanted, "class")
-    texts = keyed.join(one, "text_key").groupBy("class").agg(F.min(text).alias(text))
+    texts = keyed.join(broadcast_if_small(saved(one), BROADCAST_TEXTS), "text_key").groupBy("class").agg(F.min(text).alias(text))
     return saved(texts.select("class", text).mapInArrow(build, "class long, shingles binary"))
 
 

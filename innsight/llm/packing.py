@@ -25,8 +25,14 @@ def runs(*values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.any([v[1:] != v[:-1] for v in values], axis=0)]))
 
 
-def pack(keys: np.ndarray, members: np.ndarray, weights: np.ndarray, parts: int, by_member: bool = False) -> pa.RecordBatch:
-    """Rows for (key, member, weight), dealt to parts by the key's hash or the member's."""
+def pack(
+    keys: np.ndarray, members: np.ndarray, weights: np.ndarray, parts: int, by_member: bool = False, of_key: bool = False
+) -> pa.RecordBatch:
+    """Rows for (key, member, weight), dealt to parts by the key's hash or the member's.
+
+    A key is stored once for all its members of a part, and so is its weight
+    if weights are ``of_key``.
+    """
     part = part_of(members if by_member else keys, parts)
     order = np.lexsort((keys, part)) if by_member else np.argsort(keys)
     part, keys, members, weights = part[order], keys[order], members[order], weights[order].astype(np.uint32)
@@ -35,7 +41,8 @@ def pack(keys: np.ndarray, members: np.ndarray, weights: np.ndarray, parts: int,
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         at = runs(keys[a:b])
         sizes = np.diff(np.append(at, b - a)).astype(np.uint32)
-        rows.append((int(part[a]), keys[a:b][at].tobytes(), sizes.tobytes(), members[a:b].tobytes(), weights[a:b].tobytes()))
+        rows.append((int(part[a]), keys[a:b][at].tobytes(), sizes.tobytes(), members[a:b].tobytes(),
+                     (weights[a:b][at] if of_key else weights[a:b]).tobytes()))
     columns = list(zip(*rows, strict=True)) or [()] * 5
     kinds = [pa.int32(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays(
@@ -47,4 +54,7 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def read(column: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
-    return np.repeat(read("keys", np.uint64), read("sizes", np.uint32)), read("members", np.uint64), read("weights", np.uint32)
+    sizes, weights, members = read("sizes", np.uint32), read("weights", np.uint32), read("members", np.uint64)
+    if len(weights) < len(members):
+        weights = np.repeat(weights, sizes)
+    return np.repeat(read("keys", np.uint64), sizes), members, weights
