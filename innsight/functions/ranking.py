@@ -22,21 +22,17 @@ def dense_row_numbers(
     order: list[str | Column],
     name: str = "rn",
     partitions: int | None = None,
-    deterministic_input: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order`` (which must be a total order).
 
-    Set ``deterministic_input`` when ``df`` is a plain file scan (same rows
-    in the same order on every evaluation): the range boundaries then come
-    out the same each time and the checkpoint is skipped.
+    The partitions are always written down first: range boundaries come from
+    a sample, so two evaluations of one plan can cut the rows differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    fixed = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    if not deterministic_input:
-        ensure_checkpoint_dir(spark)
-        fixed = fixed.checkpoint(eager=True)
+    ensure_checkpoint_dir(spark)
+    fixed = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = fixed.withColumn("_mid", mid)
     tagged = tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(

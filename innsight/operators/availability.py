@@ -133,7 +133,7 @@ def _bed_ok(bed_pref, bed_type):
 
 def ranked_rooms(rooms: DataFrame) -> DataFrame:
     """Rooms with ``room_rank``: their position in room-code order (1, 2, ...)."""
-    return dense_row_numbers(rooms.select(*ROOM_COLUMNS), ["room_code"], name="room_rank", deterministic_input=True)
+    return dense_row_numbers(rooms.select(*ROOM_COLUMNS), ["room_code"], name="room_rank")
 
 
 def candidate_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ added twice and a restarted close yields the same snapshot.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +17,8 @@ from innsight import schemas
 from innsight.operators import availability, bookings, cancellations, occupancy, revenue
 from innsight.schemas import RESERVATION_COLUMNS
 from innsight.session import work_dir
-from innsight.sources.sinks import append_batch, committed, read_batches, write_snapshot
-from innsight.sources.tables import Tables
+from innsight.sources.sinks import append_batch, committed, delivery_id, qualified, read_batches, write_once
+from innsight.sources.tables import Tables, table_path
 
 REPORT_DAY = "2024-06-01"
 REPORT_YEAR = 2024
@@ -27,7 +26,7 @@ REPORT_YEAR = 2024
 
 def store_dir(spark: SparkSession, data_dir: str) -> str:
     """The shared folder holding outputs derived from the tables in ``data_dir``."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return work_dir(spark, "store", digest)
 
 
@@ -44,23 +43,36 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_booking_batch(
-    spark: SparkSession, data_dir: str, batch_id: str = "bookings"
-) -> DataFrame:
+def delivery(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Name of the present delivery of some tables of a folder."""
+    return delivery_id(spark, *[table_path(data_dir, name) for name in tables])
+
+
+def run_booking_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
     """Book every chosen offer and append the new rows to the reservations table.
 
-    Offers are computed against the table as it stood before this batch.
-    The confirmations are written first; the appended rows are read back
-    from them, so both always agree.  Returns the confirmation rows.
+    Offers are computed against the table as it stood before this batch, and
+    a request booked by an earlier batch isn't booked again.  The batch is
+    named after the delivery unless ``batch_id`` is given.  Confirmations are
+    written first and the appended rows are read back from them, so both
+    always agree; without bookings nothing is written.  Returns the
+    confirmation rows of this batch.
     """
     store = store_dir(spark, data_dir)
-    confirm_path = f"{store}/booking_confirmations/batch_id={batch_id}"
+    batch_id = batch_id or delivery(spark, data_dir, "rooms", "reservations", "requests", "choices")
+    folder = f"{store}/booking_confirmations"
+    confirm_path = f"{folder}/batch_id={batch_id}"
     if not committed(spark, confirm_path):
         t = Tables(spark, data_dir)
         before = reservations_table(spark, data_dir, exclude_batch=batch_id)
         offers = availability.room_offers(t.requests, t.rooms, before)
         new_rows = bookings.book_reservations(before, t.requests, offers, t.choices)
-        write_snapshot(new_rows, confirm_path)
+        booked = read_batches(spark, folder, new_rows.schema).select("request_id")
+        if not booked.isEmpty():
+            open_choices = t.choices.join(booked, "request_id", "left_anti")
+            new_rows = bookings.book_reservations(before, t.requests, offers, open_choices)
+        if append_batch(new_rows, folder, batch_id) is None:
+            return new_rows.limit(0).select(*bookings.CONFIRMATION_COLUMNS)
     confirmations = _read(spark, confirm_path)
     append_batch(confirmations.select(*RESERVATION_COLUMNS), f"{store}/reservations_appends", batch_id)
     return confirmations.select(*bookings.CONFIRMATION_COLUMNS)
@@ -72,21 +84,24 @@ def booking_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cancellation_batch(
-    spark: SparkSession, data_dir: str, batch_id: str = "cancellations"
+    spark: SparkSession, data_dir: str, batch_id: str | None = None
 ) -> DataFrame:
     """Apply cancellation answers: write their outcomes and the remaining reservations.
 
+    Outputs are named after the delivery unless ``batch_id`` is given.
+
     The remaining table is a new snapshot folder; the delivered table is
     never overwritten.  Returns one status row per answer.
     """
     store = store_dir(spark, data_dir)
+    batch_id = batch_id or delivery(spark, data_dir, "reservations", "cancellations")
     status_path = f"{store}/cancellation_status/batch_id={batch_id}"
     t = Tables(spark, data_dir)
     table = t.reservations
     if not committed(spark, status_path):
-        write_snapshot(cancellations.cancellation_status(t.cancellations, table), status_path)
+        write_once(cancellations.cancellation_status(t.cancellations, table), status_path)
     status = _read(spark, status_path)
-    write_snapshot(
+    write_once(
         cancellations.remaining_reservations(table, status),
         f"{store}/snapshots/after_{batch_id}",
     )
@@ -98,36 +113,40 @@ def cancellation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cancellation_batch(spark, data_dir)
 
 
-def run_nightly_close(spark: SparkSession, data_dir: str, run_id: str = "close") -> DataFrame:
+def run_nightly_close(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Cancellations, then bookings, then a new snapshot with its reports.
 
+    A night is named after the delivery of its tables unless ``run_id`` is
+    given, so a restart goes on where it stopped and new tables close anew.
+
     Writes, in order and each once: cancellation statuses, booking
     confirmations, the new reservations snapshot, and the room overview and
     revenue report built on that snapshot.  New codes continue after every
     code seen before the run, cancelled ones included.  Returns the snapshot.
     """
+    run_id = run_id or delivery(spark, data_dir, "rooms", "reservations", "requests", "choices", "cancellations")
     base = f"{store_dir(spark, data_dir)}/close/{run_id}"
     t = Tables(spark, data_dir)
     original = t.reservations
 
     status_path = f"{base}/cancellation_status"
     if not committed(spark, status_path):
-        write_snapshot(cancellations.cancellation_status(t.cancellations, original), status_path)
+        write_once(cancellations.cancellation_status(t.cancellations, original), status_path)
     remaining = cancellations.remaining_reservations(original, _read(spark, status_path))
 
     confirm_path = f"{base}/booking_confirmations"
     if not committed(spark, confirm_path):
         offers = availability.room_offers(t.requests, t.rooms, remaining)
         new_rows = bookings.book_reservations(original, t.requests, offers, t.choices)
-        write_snapshot(new_rows, confirm_path)
+        write_once(new_rows, confirm_path)
     added = _read(spark, confirm_path).select(*RESERVATION_COLUMNS)
 
     snapshot_path = f"{base}/reservations"
-    write_snapshot(remaining.unionByName(added), snapshot_path)
+    write_once(remaining.unionByName(added), snapshot_path)
     snapshot = spark.read.schema(schemas.RESERVATIONS).parquet(snapshot_path)
 
-    write_snapshot(occupancy.room_overview(t.rooms, snapshot, REPORT_DAY, 180), f"{base}/room_overview")
-    write_snapshot(revenue.revenue_report(snapshot, REPORT_YEAR), f"{base}/revenue_report")
+    write_once(occupancy.room_overview(t.rooms, snapshot, REPORT_DAY, 180), f"{base}/room_overview")
+    write_once(revenue.revenue_report(snapshot, REPORT_YEAR), f"{base}/revenue_report")
     return snapshot
 
 

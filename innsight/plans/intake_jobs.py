@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight import schemas
 from innsight.operators import intake
-from innsight.plans.batch_jobs import store_dir
-from innsight.sources.sinks import append_batch, read_batches, write_snapshot
+from innsight.plans.batch_jobs import delivery, store_dir
+from innsight.sources.sinks import append_batch, read_batches, write_once
 from innsight.sources.tables import Tables
 
 
 def _split(df: DataFrame, is_clean, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean and quarantined rows once each; return both read back."""
     spark = df.sparkSession
-    write_snapshot(df.where(is_clean), clean_path)
-    write_snapshot(df.where(~is_clean), quarantine_path)
+    write_once(df.where(is_clean), clean_path)
+    write_once(df.where(~is_clean), quarantine_path)
     return spark.read.parquet(clean_path).unionByName(spark.read.parquet(quarantine_path))
 
 
 def rooms_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rooms with ``valid``; valid rows form the rooms table, the rest a quarantine."""
-    base = f"{store_dir(spark, data_dir)}/intake/rooms"
+    base = f"{store_dir(spark, data_dir)}/intake/rooms/{delivery(spark, data_dir, "rooms")}"
     flagged = intake.flag_rooms(Tables(spark, data_dir).rooms)
     return _split(flagged, F.col("valid"), f"{base}/clean", f"{base}/quarantine")
 
 
 def reservations_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reservation code with its problem; clean and quarantined tables."""
-    base = f"{store_dir(spark, data_dir)}/intake/reservations"
+    base = f"{store_dir(spark, data_dir)}/intake/reservations/{delivery(spark, data_dir, "rooms", "reservations")}"
     t = Tables(spark, data_dir)
     flagged = intake.flag_reservations(t.reservations, t.rooms)
     return _split(flagged, F.col("problem").isNull(), f"{base}/clean", f"{base}/quarantine")
@@ -37,27 +39,27 @@ def reservations_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with the reason they cannot be served; valid ones and a quarantine."""
-    base = f"{store_dir(spark, data_dir)}/intake/requests"
+    base = f"{store_dir(spark, data_dir)}/intake/requests/{delivery(spark, data_dir, "rooms", "requests")}"
     t = Tables(spark, data_dir)
     flagged = intake.flag_requests(t.requests, t.rooms)
     return _split(flagged, F.col("problem").isNull(), f"{base}/clean", f"{base}/quarantine")
 
 
-def merge_by_key(delivery: DataFrame, target_dir: str, batch_id: str, key: str = "code") -> DataFrame:
-    """Insert the delivery's new keys into a keyed table; known keys stay unchanged.
+def merge_by_key(rows: DataFrame, target_dir: str, key: str = "code") -> DataFrame:
+    """Insert the new keys of ``rows`` into a keyed table; known keys stay unchanged.
 
     The table is the union of its committed batches.  A merge that brings
     no new key writes nothing, so merging the same delivery again is a no-op.
     """
-    spark = delivery.sparkSession
-    target = read_batches(spark, target_dir, delivery.schema)
-    append_batch(intake.new_keys(delivery, target, key), target_dir, batch_id)
-    return read_batches(spark, target_dir, delivery.schema)
+    spark = rows.sparkSession
+    target = read_batches(spark, target_dir, rows.schema)
+    append_batch(intake.new_keys(rows, target, key), target_dir, uuid.uuid4().hex)
+    return read_batches(spark, target_dir, rows.schema)
 
 
 def reservations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered reservations into a table keyed by code, twice."""
     target = f"{store_dir(spark, data_dir)}/keyed/reservations"
-    delivery = Tables(spark, data_dir).reservations.select(*schemas.RESERVATION_COLUMNS)
-    merge_by_key(delivery, target, "delivery-1")
-    return merge_by_key(delivery, target, "delivery-2")
+    rows = Tables(spark, data_dir).reservations.select(*schemas.RESERVATION_COLUMNS)
+    merge_by_key(rows, target)
+    return merge_by_key(rows, target)

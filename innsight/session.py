@@ -10,6 +10,7 @@ without one (local tests) set it before calling.
 from __future__ import annotations
 
 import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -60,14 +61,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: writing jobs must not silently fall
-    back to a machine-local folder.
+    A ``local`` master runs everything on one machine, so there a missing
+    setting means a temporary folder.  On a cluster it raises: executors
+    don't see each other's local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         ctx_dir = spark.sparkContext.getCheckpointDir()
         # the context appends a random sub-folder; its parent is the shared root
         root = ctx_dir.rsplit("/", 1)[0] if ctx_dir else None
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="innsight-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

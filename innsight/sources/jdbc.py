@@ -53,7 +53,7 @@ def read_jdbc_reservations(
     else:
         lo, hi = int(bounds[0]), int(bounds[1])
         raw = spark.read.jdbc(
-            url, table, column=key, lowerBound=lo, upperBound=hi + 1,
+            url, table, column=key, lowerBound=lo, upperBound=hi,
             numPartitions=max(1, num_partitions), properties=props,
         )
     return typed_reservations(raw)

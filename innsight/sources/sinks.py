@@ -10,9 +10,11 @@ complete; nothing here overwrites or deletes existing files.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -81,21 +83,51 @@ def _publish(df: DataFrame, path: str) -> None:
         raise RuntimeError(f"could not publish {staging} as {target}: the target exists or the rename failed")
 
 
+def delivery_id(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present content of some tables, from their files' names, sizes and times.
+
+    Outputs named by it are written once for each delivery: a rerun finds
+    them, and a changed table gets new ones.
+    """
+    files = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        listing = fs.listFiles(p, True)
+        while listing.hasNext():
+            f = listing.next()
+            files.append((path.rsplit("/", 1)[-1], f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:16]
+
+
+def _content(df: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as a new Parquet folder; refuse to touch an existing one.
 
-    A committed folder at ``path`` is taken as the result of an earlier run
-    of the same job and returned as is, so reruns are no-ops.
+    Writing the same rows again does nothing.  A folder that holds other
+    rows raises ``FileExistsError``, so no result is silently lost.
     """
     spark = df.sparkSession
     if reads_from(df, path):
         raise ValueError(f"refusing to write {path}: the plan reads from it")
     if committed(spark, path):
+        stored = spark.read.parquet(path)
+        if stored.columns != df.columns or _content(stored) != _content(df):
+            raise FileExistsError(f"{path} already holds different rows")
         return path
     _publish(df, path)
     return path
 
 
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` unless ``path`` is committed; for paths that name their input (see :func:`delivery_id`)."""
+    return path if committed(df.sparkSession, path) else write_snapshot(df, path)
+
+
 def append_batch(df: DataFrame, table_dir: str, batch_id: str, skip_empty: bool = True) -> str | None:
     """Append ``df`` to a table folder as the batch ``batch_id``, once.
 

@@ -39,7 +39,8 @@ def test_booking_batch_appends_once(spark, data_copy):
 def test_cancellation_batch(spark, data_copy):
     status = batch_jobs.cancellation_batch(spark, data_copy)
     assert_same(status, data_copy, cancellations.CANCELLATION_STATUS_SQL)
-    snap = spark.read.parquet(batch_jobs.store_dir(spark, data_copy) + "/snapshots/after_cancellations")
+    name = batch_jobs.delivery(spark, data_copy, "reservations", "cancellations")
+    snap = spark.read.parquet(batch_jobs.store_dir(spark, data_copy) + f"/snapshots/after_{name}")
     base = batch_jobs.Tables(spark, data_copy).reservations
     gone = status.where("status = 'cancelled'").select("code")
     assert snap.count() == base.join(gone, "code", "left_anti").count()
@@ -62,3 +63,34 @@ def test_nightly_close_is_restartable(spark, data_copy):
 
 def test_nightly_close_matches_duckdb_sql(spark, data_copy):
     assert_same(batch_jobs.nightly_close(spark, data_copy), data_copy, batch_jobs.NIGHTLY_CLOSE_SQL)
+
+
+def _deliver(spark, source, target, name, share):
+    """Replace a table of ``target`` by the rows of ``source`` whose first column falls in ``share`` of 10."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+    keep = [i for i, k in enumerate(table.column(0).to_pylist()) if hash(k) % 10 < share]
+    pq.write_table(table.take(pa.array(keep, pa.int64())), os.path.join(target, f"{name}.parquet"))
+
+
+def test_growing_deliveries_book_each_request_once(spark, sf_small, data_copy, monkeypatch):
+    booked = []
+    for share in (3, 6, 10):
+        _deliver(spark, sf_small, data_copy, "choices", share)
+        booked += [r["request_id"] for r in batch_jobs.booking_batch(spark, data_copy).collect()]
+        before = batch_jobs.reservations_table(spark, data_copy).count()
+        monkeypatch.chdir(tempfile.mkdtemp(prefix="innsight-cwd-"))
+        batch_jobs.booking_batch(spark, data_copy)
+        assert batch_jobs.reservations_table(spark, data_copy).count() == before
+    assert booked and len(set(booked)) == len(booked)
+    base = batch_jobs.Tables(spark, data_copy).reservations.count()
+    assert before == base + len(booked)
+
+
+def test_nothing_is_written_without_bookings(spark, sf_small, data_copy):
+    _deliver(spark, sf_small, data_copy, "choices", 0)
+    assert batch_jobs.booking_batch(spark, data_copy).count() == 0
+    assert not batch_jobs.committed(spark, batch_jobs.store_dir(spark, data_copy) + "/booking_confirmations")
+    assert batch_jobs.reservations_table(spark, data_copy).count() == batch_jobs.Tables(spark, data_copy).reservations.count()

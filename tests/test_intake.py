@@ -37,4 +37,22 @@ def test_second_merge_writes_nothing(spark, data_copy):
     target = jobs.store_dir(spark, data_copy) + "/keyed/reservations"
     from innsight.sources.sinks import list_committed
 
-    assert [d.rsplit("=", 1)[1] for d in list_committed(spark, target)] == ["delivery-1"]
+    assert len(list_committed(spark, target)) == 1
+
+
+def test_every_delivery_is_taken_in(spark):
+    target = tempfile.mkdtemp(prefix="innsight-merge-") + "/t"
+    for size in (100, 200, 300):
+        rows = spark.range(size).withColumnRenamed("id", "code")
+        assert jobs.merge_by_key(rows, target).count() == size
+
+
+def test_intake_follows_a_changed_table(spark, data_copy):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(data_copy, "rooms.parquet")
+    everything = pq.read_table(path)
+    pq.write_table(everything.slice(0, 5), path)
+    assert jobs.rooms_intake(spark, data_copy).count() == 5
+    pq.write_table(everything, path)
+    assert jobs.rooms_intake(spark, data_copy).count() == everything.num_rows

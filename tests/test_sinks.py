@@ -21,10 +21,12 @@ def test_snapshot_refuses_its_own_input(spark, sf_small):
     assert sorted(os.listdir(copy)) == ["reservations.parquet"]
 
 
-def test_snapshot_is_written_once(spark):
+def test_snapshot_never_hides_other_rows(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="innsight-sink-"), "snap")
     write_snapshot(spark.range(5), out)
-    write_snapshot(spark.range(100), out)
+    write_snapshot(spark.range(5), out)
+    with pytest.raises(FileExistsError):
+        write_snapshot(spark.range(100), out)
     assert spark.read.parquet(out).count() == 5
     assert [p for p in os.listdir(os.path.dirname(out)) if ".staging-" in p] == []
 
