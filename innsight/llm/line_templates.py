@@ -61,12 +61,13 @@ def templates(text: Text, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndar
     digits = np.add.reduceat(_DIGIT[text.data].astype(np.int64), words.start) > 0
     coded = mix(np.where(digits, np.uint64(1), words.hashes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(coded)])
-    end, half = first + size, first + LEADING + (size - LEADING) // 2
+    end = first + size
     whole = sums[end] - sums[first] + size.astype(np.uint64)
     number = line[first] - np.searchsorted(line_row, line_row[line[first]])
     row = line_row[line[first]]
     kept, long = size >= MIN_WORDS, size >= LONG_LINE
-    lead, tail = (sums[half] - sums[first + np.minimum(LEADING, size)])[long], (sums[end] - sums[half])[long]
+    half = first[long] + LEADING + (size[long] - LEADING) // 2
+    lead, tail = sums[half] - sums[first[long] + LEADING], sums[end[long]] - sums[half]
     found = [whole[kept], mix(whole[long] - lead) + np.uint64(1), mix(whole[long] - tail) + np.uint64(2)]
     return mix(np.concatenate(found)), np.concatenate([row[kept], row[long], row[long]]), np.concatenate(
         [number[kept], number[long], number[long]])

@@ -150,7 +150,7 @@ def distinct_by_row(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, n
     order = np.argsort(rows, kind="stable")
     hashes, rows = hashes[order], rows[order]
     ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
-    for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
+    for a, b in zip(np.append(0, ends)[:-1], ends, strict=True):
         hashes[a:b].sort()
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])

@@ -1,8 +1,10 @@
+import random
 import re
 
 import pytest
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SYLLABLES = [a + b + c for a in "bdklmnrst" for b in "aeiou" for c in ("", "n", "r", "s")]
 
 # Small rows made up for these tests: nulls, blanks, repeats, a repeated and a null id.
 ODD = [
@@ -26,3 +28,14 @@ def no_docs(odd_docs):
 
 def words(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def prose(seed, n):
+    """``n`` invented words, different for every seed."""
+    pick = random.Random(seed)
+    return " ".join(pick.choice(SYLLABLES) + pick.choice(SYLLABLES) for _ in range(n))
+
+
+def docs_of(spark, texts):
+    """Documents numbered from 0."""
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
