@@ -13,12 +13,14 @@ of five-word shingles.  The join works in four steps:
    therefore pass over its S - H - 1 costliest signatures, those with the most
    holders; whoever shares fewer than S - H has no partner.  Common passages
    drop out here, without a cap.
-3. A signature that nobody else holds proves a shingle that no partner has.
-   Their number bounds the size of a possible partner, which spares most
-   comparisons within large groups of similar texts.
-4. What is left is compared exactly: first with the holder that has least of
-   its own, then across the components that this leaves.  Components of the
-   verified links give every text its group.
+3. Two classes meet at the rarest signature they share, so neither shares any
+   that is rarer still.  The number of those bounds the size of a possible
+   partner, which spares most comparisons within large groups of similar texts.
+4. What is left is compared exactly, in three steps that each pass over texts
+   which earlier links already brought together: every text with one partner,
+   the holder that has least of its own; every holder of a signature with the
+   one that has least of its own; then all that may still link.  Components of
+   the verified links give every text its group.
 
 A large set's segments could hold so many shingles together that S doesn't
 exceed H; with the sizes used here that has a chance below 1e-11 a set.
@@ -124,33 +126,43 @@ def _cheapest(table: pa.Table, parts: int, percent: int) -> pa.Table:
     partner = np.where(below == 1, low - 1, n * 100 // percent)
     one_each = held == n
     need = np.where(one_each, -(-percent * n // 100), held - (n + partner) * (100 - percent) // (100 + percent))
-    # at most n minus the unshared signatures can be common, and both sizes together at most that times this ratio
-    most = (n - (held - shared)) * (100 + percent) // percent - n
     huge = (n >= MOST) | (held >= MOST)
-    need, most = np.where(huge, 1, np.maximum(need, 1)), np.where(huge, MOST, np.clip(most, 0, MOST))
+    need = np.where(huge, 1, np.maximum(need, 1))
     place = np.arange(len(members)) - np.repeat(at + notes, counts)
     kept = (keys > 0) & (place <= np.repeat(shared - need, counts))
-    kept &= np.repeat(100 * most >= percent * n, counts)
-    room = np.repeat(np.where(huge, 0, n) << 16 | most, counts)
+
+    # a partner that meets the class here lacks all its rarer signatures
+    lowest = SMALL.bit_length() - 2
+    single = np.maximum(np.floor(np.log2(np.maximum(n, 1))).astype(np.int64), lowest) - below == lowest
+    lacking, size = np.repeat(held - shared, counts) + place, np.repeat(n, counts)
+    largest = size * 100 // percent
+    most = np.where(
+        np.repeat(single, counts),
+        # each stands for a shingle that isn't common
+        (size - lacking) * (100 + percent) // percent - size,
+        # each stands for a shingle that only one of the two has
+        np.where(lacking * (100 + percent) <= (100 - percent) * (size + largest), largest, 0))
+    most = np.where(np.repeat(huge, counts), MOST, np.clip(most, 0, MOST))
+    kept &= np.repeat(huge, counts) | (100 * most >= percent * size)
+    room = np.where(np.repeat(huge, counts), 0, size) << 16 | most
     return pa.Table.from_batches([pack(keys[kept], members[kept], room[kept], parts)])
 
 
-def _stars(table: pa.Table) -> pa.Table:
-    """Every holder of a signature beside the one with most room for partners."""
+def _first_partners(table: pa.Table) -> pa.Table:
+    """For each class of a part, the one that has least of its own among those it shares a signature with."""
     keys, members, room = unpack(table)
     members, room = members & ~np.uint64(1), room.astype(np.int64)
-    order = np.lexsort((members, (room >> 16) - (room & MOST), keys))
-    keys, members = keys[order], members[order]
-    at = runs(keys)
-    hub = np.repeat(members[at], np.diff(np.append(at, len(keys))))
-    return _pairs(hub, members)
-
-
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.Table:
-    a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-    order = np.lexsort((b, a))
-    at = runs(a[order], b[order])
-    return pa.table({"a": a[order][at].view(np.int64), "b": b[order][at].view(np.int64)})
+    own = (room >> 16) - (room & MOST)
+    order = np.lexsort((members, own, keys))
+    members, own = members[order], own[order]
+    at = runs(keys[order])
+    first = np.repeat(at, np.diff(np.append(at, len(members))))
+    partner, least = members[first], own[first]
+    order = np.lexsort((partner, least, members))
+    order = order[(partner != members)[order]]
+    order = order[runs(members[order])]
+    return pa.table({
+        "class": members[order].view(np.int64), "own": least[order], "partner": partner[order].view(np.int64)})
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -222,25 +234,20 @@ def near_copy_groups(
         .groupBy("part").applyInArrow(lambda t: _shared(t, parts), PACKED)
         .groupBy("part").applyInArrow(lambda t: _cheapest(t, parts, percent), PACKED)
     )
-    pairs = saved(holders.groupBy("part").applyInArrow(_stars, "a long, b long").distinct())
     sets = _shingle_sets(keyed, rows, holders, text, words)
-    links = saved(_verified(pairs, sets, percent))
-    roots = components(links)
-
-    # what the first comparison left apart: holders of one signature in different components
     member = holders.mapInArrow(_open_rows, _HOLDERS)
-    placed = member.distinct().join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "root", F.coalesce("root", "class"))
-    split = placed.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    apart = placed.join(split.select("signature"), "signature")
-    other = apart.select(
-        "signature", F.col("class").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("most").alias("most_b"))
-    rest = apart.withColumnRenamed("class", "a").join(other, "signature").where(
-        "a < b and root <> root_b and n <= most_b and n_b <= most")
-    rest = saved(rest.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = saved(_verified(rest, sets, percent))
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    first = holders.groupBy("part").applyInArrow(_first_partners, "class long, own long, partner long").groupBy("class").agg(
+        F.min(F.struct("own", "partner")).alias("best"))
+    compared = saved(_pairs(first, "class", "best.partner"))
+    links = saved(_verified(compared, sets, percent))
+    roots = components(links)
+    for step in (_with_first_holder, _with_all_holders):
+        pairs = saved(step(_apart(member, roots)).join(compared, ["a", "b"], "left_anti"))
+        more = saved(_verified(pairs, sets, percent))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = components(links)
+        compared = compared.unionByName(pairs)
 
     placed = rows.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = placed.where("n_shingles > 0").groupBy("root").agg(F.min(key).alias("component_id"))
@@ -251,6 +258,35 @@ def near_copy_groups(
     )
 
 
+def _pairs(df: DataFrame, x: str, y: str) -> DataFrame:
+    return df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+
+def _apart(member: DataFrame, roots: DataFrame) -> DataFrame:
+    """Holders, with their roots, of the signatures whose holders are in different components."""
+    placed = member.distinct().join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "root", F.coalesce("root", "class"))
+    split = placed.groupBy("signature").agg(
+        F.min("root").alias("x"), F.max("root").alias("y"),
+        F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "class", "root", "n", "most")).alias("first"),
+    ).where("x <> y")
+    return placed.join(split.select("signature", "first"), "signature")
+
+
+def _with_first_holder(apart: DataFrame) -> DataFrame:
+    """Each holder with the one that has least of its own, unless they are together or their sizes rule a link out."""
+    return _pairs(
+        apart.where("root <> first.root and n <= first.most and first.n <= most"), "class", "first.class")
+
+
+def _with_all_holders(apart: DataFrame) -> DataFrame:
+    """All holders of a signature that may still link."""
+    other = apart.select(
+        "signature", F.col("class").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("most").alias("most_b"))
+    return apart.drop("first").withColumnRenamed("class", "a").join(other, "signature").where(
+        "a < b and root <> root_b and n <= most_b and n_b <= most").select("a", "b").distinct()
+
+
 def _open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, members, room = unpack(pa.Table.from_batches([batch]))
