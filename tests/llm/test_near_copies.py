@@ -56,6 +56,14 @@ def test_chains_of_edits_at_every_size_and_near_the_threshold(spark):
     check(docs_of(spark, texts), near_copy_groups(docs_of(spark, texts)))
 
 
+def test_long_texts_that_contain_others(spark):
+    texts = []
+    for size in (520, 700, 1000, 1900, 4000):
+        text = prose(size, size)
+        texts += [text, *(f"{text} {prose(size + extra, size * extra // 100)}" for extra in (10, 32, 33, 34))]
+    check(docs_of(spark, texts), near_copy_groups(docs_of(spark, texts)))
+
+
 def test_one_of_each_group_stays(spark, odd_docs):
     text = prose(1, 90)
     docs = docs_of(spark, [text, text.upper(), text + " end", prose(2, 90), None, "", ""])
