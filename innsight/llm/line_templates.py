@@ -5,11 +5,11 @@ number of words and then by their leading words.  Below a leaf, fields that
 vary are generalised: every word with a digit, and in longer lines either of
 two runs of words behind the leading ones.  What remains is a template.
 
-A template recurs if at least :data:`MIN_TEXTS` different texts have it and
-those texts are otherwise unlike.  Copies of a whole document share all their
-lines too, but dropping those would lose the document; telling the two apart
-takes the mean similarity of a template's texts.  It comes from sums of signs
-of minhashes, which add up before any shuffle, however common a line is.
+A template recurs if at least :data:`MIN_TEXTS` groups of unlike texts have it.
+Copies of a whole document share all their lines too, but dropping those would
+lose the document.  So each template gets leaders: the first of its texts, the
+first of those unlike this leader, and so on.  Leaders are unlike each other,
+however many copies each of them has.  Texts are compared by bits of minhashes.
 """
 
 from __future__ import annotations
@@ -26,27 +26,27 @@ from innsight.llm.words import Text, Words, chain, mix, slices, split_lines, spl
 
 MIN_TEXTS = 3
 MIN_WORDS = 3
-ALIKE = 0.4
+ALIKE = 0.7
 LEADING = 3
 LONG_LINE = 12
-SIGNS = 24
+SIGNS = 128
 
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 
 
 def _signs(words: Words, rows: int) -> np.ndarray:
-    """SIGNS bits per row; two rows agree in a bit more often the more word pairs they share."""
-    bits = np.zeros(rows, np.int64)
+    """SIGNS bits per row, as columns of 64; two rows agree in a bit more often the more word pairs they share."""
+    bits = np.zeros((SIGNS // 64, rows), np.uint64)
     full = np.flatnonzero(words.counts)
     if not len(full):
-        return bits
+        return bits.view(np.int64)
     # a row's last pair reaches into the next row, which adds one stray value
     pairs = np.append(chain(words.hashes, 2), words.hashes[-1:])
     first = (np.cumsum(words.counts) - words.counts)[full]
     for k in range(SIGNS):
         least = np.minimum.reduceat(pairs * np.uint64(2 * k * 0x9E3779B97F4A7C15 + 1 & (1 << 64) - 1), first)
-        bits[full] |= (mix(least) & np.uint64(1)).astype(np.int64) << k
-    return bits
+        bits[k // 64, full] |= (mix(least) & np.uint64(1)) << np.uint64(k % 64)
+    return bits.view(np.int64)
 
 
 def templates(text: Text, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,27 +83,29 @@ def recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TE
             data = text_bytes(batch.column(text), lower=True)
             words = split_words(data)
             found, row, line = templates(data, words)
-            order = np.lexsort((line, found, row))
-            found, row, line = found[order], row[order], line[order]
-            new = np.ones(len(found), bool)
-            new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
             keys = batch.column("text_key").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), pa.array(keys[row]), pa.array(line.astype(np.int32)),
-                 pa.array(np.where(new, _signs(words, data.rows)[row], -1).astype(np.int32))],
-                ["template", "text_key", "line", "signs"])
+                 *[pa.array(bits[row]) for bits in _signs(words, data.rows)]],
+                ["template", "text_key", "line", *signs])
 
+    signs = [f"signs{k}" for k in range(SIGNS // 64)]
     rows = docs.where(F.col(text).isNotNull()).select(text, F.xxhash64(text).alias("text_key"))
-    parsed = written(  # copies of a text leave one row a line; signs are -1 where a text repeats a template
-        rows.mapInArrow(parse, "template long, text_key long, line int, signs int").distinct(), "line_templates")
-    common = parsed.where("signs >= 0").groupBy("template").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_texts)
-    common = written(common, "common_templates")
-    sums = parsed.where("signs >= 0").join(common, "template").groupBy("template").agg(
-        F.max("n").alias("n"), *[F.sum(1 - 2 * F.getbit("signs", F.lit(k)).cast("long")).alias(f"s{k}") for k in range(SIGNS)])
-    squares = sum((F.pow(f"s{k}", F.lit(2)) for k in range(SIGNS)), F.lit(0.0)) / SIGNS
-    alike = (squares - F.col("n")) / (F.col("n") * (F.col("n") - 1))
-    dropped = sums.where(alike < ALIKE).select("template")
-    return parsed.join(dropped, "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
+    parsed = written(rows.mapInArrow(
+        parse, ", ".join(["template long, text_key long, line int", *[f"{name} long" for name in signs]])), "line_templates")
+    common = parsed.groupBy("template").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    shared = parsed if min_texts < 2 else written(
+        parsed.join(common.where("low <> high").select("template"), "template"), "shared_templates")
+    # each round's tables are written, so that a template of very many texts is spread over tasks when they are joined
+    rest = shared
+    for number in range(min_texts):
+        leaders = written(rest.groupBy("template").agg(
+            *[F.min_by(name, "text_key").alias(f"leader_{name}") for name in signs]), "template_leaders")
+        if number < min_texts - 1:
+            differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"leader_{name}"))) for name in signs), F.lit(0))
+            rest = written(rest.join(leaders, "template").where(differing > SIGNS * (1 - ALIKE) / 2).select(
+                "template", "text_key", *signs), "unlike_texts")
+    return shared.join(leaders.select("template"), "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:

@@ -13,6 +13,20 @@ def test_recurring_templates_go_and_copies_of_documents_stay(spark):
     assert all(found[i].text in (copied, copied + " End") for i in range(8, 16))
 
 
+def test_many_near_copies_do_not_shield_a_passage(spark):
+    passage, copied = prose(99, 40), prose(5, 300).split()
+    near = [" ".join([*copied[:i], f"edit{i}", *copied[i + 1:]]) for i in range(70)]
+    texts = [f"{body}\n{passage}" for body in near + [prose(500 + i, 300) for i in range(30)]]
+    found = drop_recurring_lines(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: t.split("\n")[0] for i, t in enumerate(texts)}
+
+
+def test_short_texts_that_mostly_consist_of_a_passage_lose_it(spark):
+    passage = prose(99, 40)
+    texts = [f"{prose(i, 20)}\n{passage}" for i in range(6)]
+    assert [r.dropped_lines for r in drop_recurring_lines(docs_of(spark, texts)).collect()] == [1] * 6
+
+
 def test_a_field_of_several_words_is_generalised(spark):
     head, tail = prose(1, 3), prose(2, 20)
     texts = [f"{prose(10 + i, 60)}\n{head} {prose(90 + i, 5)} {tail}" for i in range(6)]
