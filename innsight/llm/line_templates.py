@@ -3,7 +3,9 @@
 Lines are parsed as logs are: a tree of fixed depth sorts them by their
 number of words and then by their leading words.  Below a leaf, fields that
 vary are generalised: every word with a digit, and in longer lines either of
-two runs of words behind the leading ones.  What remains is a template.
+two runs of words behind the leading ones.  What remains is a template.  It
+needs :data:`MIN_FIXED` words that don't vary: rows of numbers or dates have
+fewer, and are compared by their exact text.
 
 A template recurs if at least :data:`MIN_TEXTS` groups of unlike texts have it.
 Copies of a whole document share all their lines too, but dropping those would
@@ -26,6 +28,7 @@ from innsight.llm.words import Text, Words, chain, mix, slices, split_lines, spl
 
 MIN_TEXTS = 3
 MIN_WORDS = 3
+MIN_FIXED = 3
 ALIKE = 0.7
 LEADING = 3
 LONG_LINE = 12
@@ -50,7 +53,7 @@ def _signs(words: Words, rows: int) -> np.ndarray:
 
 
 def templates(text: Text, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template, row, line number) for every line of at least MIN_WORDS words; long lines have three templates."""
+    """(template, row, line number) for every line of at least MIN_WORDS words; long lines have up to three templates."""
     if not len(words.start):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     _, line_row, line_start = split_lines(text)
@@ -59,18 +62,24 @@ def templates(text: Text, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndar
     size = np.diff(np.append(first, len(line)))
     place = np.arange(len(line)) - np.repeat(first, size)
     digits = np.add.reduceat(_DIGIT[text.data].astype(np.int64), words.start) > 0
-    coded = mix(np.where(digits, np.uint64(1), words.hashes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(coded)])
+    fixed = np.concatenate([[0], np.cumsum(~digits)])
     end = first + size
+    n_fixed = fixed[end] - fixed[first]
+    varies = digits & np.repeat(n_fixed >= MIN_FIXED, size)
+    coded = mix(np.where(varies, np.uint64(1), words.hashes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(coded)])
     whole = sums[end] - sums[first] + size.astype(np.uint64)
-    number = line[first] - np.searchsorted(line_row, line_row[line[first]])
+    number_in_text = line[first] - np.searchsorted(line_row, line_row[line[first]])
     row = line_row[line[first]]
-    kept, long = size >= MIN_WORDS, size >= LONG_LINE
+    kept, long = np.flatnonzero(size >= MIN_WORDS), np.flatnonzero(size >= LONG_LINE)
+    found, lines = [whole[kept]], [kept]
     half = first[long] + LEADING + (size[long] - LEADING) // 2
-    lead, tail = sums[half] - sums[first[long] + LEADING], sums[end[long]] - sums[half]
-    found = [whole[kept], mix(whole[long] - lead) + np.uint64(1), mix(whole[long] - tail) + np.uint64(2)]
-    return mix(np.concatenate(found)), np.concatenate([row[kept], row[long], row[long]]), np.concatenate(
-        [number[kept], number[long], number[long]])
+    for number, (a, b) in enumerate(((first[long] + LEADING, half), (half, end[long])), 1):
+        enough = n_fixed[long] - (fixed[b] - fixed[a]) >= MIN_FIXED
+        found.append((mix(whole[long] - (sums[b] - sums[a])) + np.uint64(number))[enough])
+        lines.append(long[enough])
+    at = np.concatenate(lines)
+    return mix(np.concatenate(found)), row[at], number_in_text[at]
 
 
 def recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:

@@ -27,6 +27,13 @@ def test_short_texts_that_mostly_consist_of_a_passage_lose_it(spark):
     assert [r.dropped_lines for r in drop_recurring_lines(docs_of(spark, texts)).collect()] == [1] * 6
 
 
+def test_rows_of_numbers_recur_only_by_their_exact_text(spark):
+    texts = [f"{prose(i, 60)}\n{i}1 {i}2 {i}3\n2024-01-0{i} {i}.5 kg {i}\n" + " ".join(f"{i}{k}" for k in range(20)) + "\n10 20 30"
+             for i in range(1, 7)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs_of(spark, texts)).collect()}
+    assert found == {i: text.removesuffix("\n10 20 30") for i, text in enumerate(texts)}
+
+
 def test_a_field_of_several_words_is_generalised(spark):
     head, tail = prose(1, 3), prose(2, 20)
     texts = [f"{prose(10 + i, 60)}\n{head} {prose(90 + i, 5)} {tail}" for i in range(6)]
