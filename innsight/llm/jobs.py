@@ -62,7 +62,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs across documents."""
+    """Every document without the lines and sentences whose template recurs across documents."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_recurring_lines(docs).select("doc_id", "dropped_lines", "text")
 

@@ -7,7 +7,12 @@ two runs of words behind the leading ones.  What remains is a template.  It
 needs :data:`MIN_FIXED` words that don't vary: rows of numbers or dates have
 fewer, and are compared by their exact text.
 
-A template recurs if at least :data:`MIN_TEXTS` groups of unlike texts have it.
+Passages also recur inside lines with other text around them.  So long lines
+are cut at sentence ends too, and every run of whole sentences that just
+reaches :data:`LONG_LINE` words has a template as well.
+
+A template recurs if at least :data:`MIN_TEXTS` groups of unlike texts have it,
+or :data:`LONG_TEXTS` if it is long, as chance hardly repeats that many words.
 Copies of a whole document share all their lines too, but dropping those would
 lose the document.  So each template gets leaders: the first of its texts, the
 first of those unlike this leader, and so on.  Leaders are unlike each other,
@@ -17,6 +22,7 @@ however many copies each of them has.  Texts are compared by bits of minhashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.rows import written
-from innsight.llm.words import Text, Words, chain, mix, slices, split_lines, split_words, text_bytes
+from innsight.llm.words import Text, Words, chain, distinct, mix, slices, split_lines, split_words, text_bytes
 
 MIN_TEXTS = 3
+LONG_TEXTS = 2
 MIN_WORDS = 3
 MIN_FIXED = 3
 ALIKE = 0.7
@@ -34,7 +41,7 @@ LEADING = 3
 LONG_LINE = 12
 SIGNS = 128
 
-_DIGIT = np.isin(np.arange(256), list(b"0123456789"))
+_DIGIT, _SPACE, _STOP, _CLOSING = (np.isin(np.arange(256), list(x)) for x in (b"0123456789", b" \t\n\v\f\r", b".!?", b"\"')]"))
 
 
 def _signs(words: Words, rows: int) -> np.ndarray:
@@ -52,38 +59,76 @@ def _signs(words: Words, rows: int) -> np.ndarray:
     return bits.view(np.int64)
 
 
+def _sentence_runs(stops: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the shortest runs of LONG_LINE words or more from each sentence on, and up to each.
+
+    ``stops`` tells which words end a sentence or line; lines reach from ``first`` to ``end``.
+    """
+    ends = np.flatnonzero(stops) + 1
+    starts = np.append(0, ends[:-1])
+    line = np.searchsorted(first, starts, side="right") - 1
+    on = starts[starts + LONG_LINE <= end[line]]
+    up_to = ends[ends - LONG_LINE >= first[line]]
+    runs = distinct(np.concatenate([
+        on << 32 | ends[np.searchsorted(ends, on + LONG_LINE)],
+        starts[np.searchsorted(starts, up_to - LONG_LINE, side="right") - 1] << 32 | up_to]))
+    return runs >> 32, runs & 0xFFFFFFFF
+
+
 def templates(text: Text, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template, row, line number) for every line of at least MIN_WORDS words; long lines have up to three templates."""
+    """(template, row, span) of every line of at least MIN_WORDS words, and of the sentences of long lines.
+
+    A template is odd if it is long.  A span has the first byte in its upper
+    half and the end in its lower half, both counted from the text's start.
+    """
     if not len(words.start):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    _, line_row, line_start = split_lines(text)
-    line = np.searchsorted(line_start, words.start, side="right") - 1
+    line = np.searchsorted(split_lines(text)[2], words.start, side="right") - 1
     first = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]]))
     size = np.diff(np.append(first, len(line)))
+    end = first + size
     place = np.arange(len(line)) - np.repeat(first, size)
     digits = np.add.reduceat(_DIGIT[text.data].astype(np.int64), words.start) > 0
     fixed = np.concatenate([[0], np.cumsum(~digits)])
-    end = first + size
     n_fixed = fixed[end] - fixed[first]
-    varies = digits & np.repeat(n_fixed >= MIN_FIXED, size)
-    coded = mix(np.where(varies, np.uint64(1), words.hashes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    general = np.where(digits, np.uint64(1), words.hashes)
+    coded = mix(np.where(np.repeat(n_fixed >= MIN_FIXED, size), general, words.hashes)
+                + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(coded)])
     whole = sums[end] - sums[first] + size.astype(np.uint64)
-    number_in_text = line[first] - np.searchsorted(line_row, line_row[line[first]])
-    row = line_row[line[first]]
+
+    def is_long(n_words: np.ndarray, n_fixed: np.ndarray) -> np.ndarray:
+        return (n_words >= LONG_LINE) & ((n_fixed < MIN_FIXED) | (2 * n_fixed >= LONG_LINE))
+
     kept, long = np.flatnonzero(size >= MIN_WORDS), np.flatnonzero(size >= LONG_LINE)
-    found, lines = [whole[kept]], [kept]
+    found = [(whole[kept], first[kept], end[kept], is_long(size[kept], n_fixed[kept]))]
     half = first[long] + LEADING + (size[long] - LEADING) // 2
     for number, (a, b) in enumerate(((first[long] + LEADING, half), (half, end[long])), 1):
-        enough = n_fixed[long] - (fixed[b] - fixed[a]) >= MIN_FIXED
-        found.append((mix(whole[long] - (sums[b] - sums[a])) + np.uint64(number))[enough])
-        lines.append(long[enough])
-    at = np.concatenate(lines)
-    return mix(np.concatenate(found)), row[at], number_in_text[at]
+        left = n_fixed[long] - (fixed[b] - fixed[a])
+        parts = (mix(whole[long] - (sums[b] - sums[a])) + np.uint64(number), first[long], end[long], left >= LONG_LINE)
+        found.append(tuple(x[left >= MIN_FIXED] for x in parts))
+
+    length = np.add.reduceat((~_SPACE[text.data]).astype(np.int64), words.start)
+    after = words.start + length
+    last = text.data[after - 1]
+    stops = _STOP[np.where(_CLOSING[last] & (length > 1), text.data[after - 2], last)]
+    stops[end - 1] = True
+    a, b = _sentence_runs(stops, first, end)
+    n_fixed = fixed[b] - fixed[a]
+    runs = []
+    for values in (general, words.hashes):  # by neighbours, as a run's place in its line doesn't matter
+        links = np.concatenate([[np.uint64(0)], np.cumsum(chain(values, 2))])
+        runs.append(mix(links[b - 1] - links[a] + mix(values[a])) + np.uint64(3))
+    found.append((np.where(n_fixed >= MIN_FIXED, *runs), a, b, is_long(b - a, n_fixed)))
+
+    code, a, b, long = (np.concatenate(x) for x in zip(*found, strict=True))
+    row = words.row[a]
+    start = text.offsets[row]
+    return mix(code) & ~np.uint64(1) | long.astype(np.uint64), row, words.start[a] - start << 32 | after[b - 1] - start
 
 
 def recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:
-    """(text_key, lines): for each text that has any, the numbers (from 0) of lines with a recurring template.
+    """(text_key, spans): for each text that has any, where its lines and sentences with a recurring template are.
 
     ``text_key`` is ``xxhash64(text)``, so equal texts share a row.
     """
@@ -91,42 +136,75 @@ def recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TE
         for batch in slices(batches, text):
             data = text_bytes(batch.column(text), lower=True)
             words = split_words(data)
-            found, row, line = templates(data, words)
+            found, row, span = templates(data, words)
             keys = batch.column("text_key").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(keys[row]), pa.array(line.astype(np.int32)),
+                [pa.array(found.view(np.int64)), pa.array(keys[row]), pa.array(span),
                  *[pa.array(bits[row]) for bits in _signs(words, data.rows)]],
-                ["template", "text_key", "line", *signs])
+                ["template", "text_key", "span", *signs])
 
     signs = [f"signs{k}" for k in range(SIGNS // 64)]
     rows = docs.where(F.col(text).isNotNull()).select(text, F.xxhash64(text).alias("text_key"))
     parsed = written(rows.mapInArrow(
-        parse, ", ".join(["template long, text_key long, line int", *[f"{name} long" for name in signs]])), "line_templates")
+        parse, ", ".join(["template long, text_key long, span long", *[f"{name} long" for name in signs]])), "line_templates")
     common = parsed.groupBy("template").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
     shared = parsed if min_texts < 2 else written(
         parsed.join(common.where("low <> high").select("template"), "template"), "shared_templates")
     # each round's tables are written, so that a template of very many texts is spread over tasks when they are joined
-    rest = shared
-    for number in range(min_texts):
+    rest, recurring = shared, []
+    for number in range(1, min_texts + 1):
         leaders = written(rest.groupBy("template").agg(
             *[F.min_by(name, "text_key").alias(f"leader_{name}") for name in signs]), "template_leaders")
-        if number < min_texts - 1:
-            differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"leader_{name}"))) for name in signs), F.lit(0))
-            rest = written(rest.join(leaders, "template").where(differing > SIGNS * (1 - ALIKE) / 2).select(
-                "template", "text_key", *signs), "unlike_texts")
-    return shared.join(leaders.select("template"), "template").groupBy("text_key").agg(F.collect_set("line").alias("lines"))
+        if number == min_texts:
+            recurring.append(leaders.select("template"))
+            break
+        if number == LONG_TEXTS:
+            is_long = F.col("template").bitwiseAND(F.lit(1)) == 1
+            recurring.append(leaders.where(is_long).select("template"))
+            leaders = leaders.where(~is_long)
+        differing = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"leader_{name}"))) for name in signs), F.lit(0))
+        rest = written(rest.join(leaders, "template").where(differing > SIGNS * (1 - ALIKE) / 2).select(
+            "template", "text_key", *signs), "unlike_texts")
+    return shared.join(reduce(DataFrame.union, recurring), "template").groupBy("text_key").agg(
+        F.collect_set("span").alias("spans"))
+
+
+def without_spans(text: str, spans: list[int]) -> tuple[str, int]:
+    """``text`` without these spans and without lines that they leave blank, and the number of lines they touch."""
+    data, lines, touched, begin, number = text.encode(), [], 0, 0, 0
+    spans = sorted(spans)
+    for line in data.split(b"\n"):
+        end, at, parts = begin + len(line), begin, []
+        while number < len(spans) and spans[number] >> 32 < end:
+            parts.append(data[at: spans[number] >> 32])
+            at = max(at, spans[number] & 0xFFFFFFFF)
+            number += 1
+        if parts:
+            touched += 1
+            line = (parts[0] + b"".join(part.lstrip(b" \t") for part in [*parts[1:], data[at:end]])).rstrip(b" \t")
+        if not parts or line.strip():
+            lines.append(line)
+        begin = end + 1
+    return b"\n".join(lines).decode(), touched
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TEXTS) -> DataFrame:
-    """``docs`` without lines whose template recurs across texts; the column ``dropped_lines`` counts them.
+    """``docs`` without lines and sentences whose template recurs across texts.
 
+    The column ``dropped_lines`` counts the lines that went or lost sentences.
     All rows stay, also where no text is left.  Lines end at ``\\n``; lines of
     fewer than MIN_WORDS words stay.  Null texts stay null.  Other columns
     pass through, except that ``dropped_lines`` is replaced.
     """
-    lines = recurring_lines(docs, text, min_texts).withColumnRenamed("text_key", "_text_key")
-    joined = docs.drop("dropped_lines").join(lines.withColumnRenamed("lines", "_lines"),
-                                             F.xxhash64(text) == F.col("_text_key"), "left")
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_lines", i))
-    return joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))).withColumn(
-        "dropped_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long")).drop("_lines", "_text_key")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        left = [(None, 0) if x is None else without_spans(x, at) for x, at in rows]
+        return pa.StructArray.from_arrays(
+            [pa.array([x for x, _ in left], pa.string()), pa.array([n for _, n in left], pa.int64())], ["text", "touched"])
+
+    spans = recurring_lines(docs, text, min_texts).withColumnRenamed("text_key", "_text_key").withColumnRenamed("spans", "_spans")
+    joined = docs.drop("dropped_lines").join(spans, F.xxhash64(text) == F.col("_text_key"), "left")
+    left = F.arrow_udf(cut, "text string, touched long")(F.when(F.col("_spans").isNotNull(), F.col(text)), F.col("_spans"))
+    return joined.withColumn("_left", left).withColumn(
+        text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.col("_left.text"))).withColumn(
+        "dropped_lines", F.col("_left.touched")).drop("_left", "_spans", "_text_key")

@@ -34,6 +34,17 @@ def test_rows_of_numbers_recur_only_by_their_exact_text(spark):
     assert found == {i: text.removesuffix("\n10 20 30") for i, text in enumerate(texts)}
 
 
+def test_a_passage_inside_the_lines_of_two_texts_goes(spark):
+    passage = " ".join(f"{prose(90 + i, n)}." for i, n in enumerate((9, 14, 5, 20, 3)))
+    around = [(f"{prose(i, 30)}.", f"{prose(10 + i, 25 + i)}.") for i in range(2)]
+    texts = [f"{prose(20 + i, 50)}\n  {a} {passage} {b}\nThe end." for i, (a, b) in enumerate(around)] + [f"{prose(30, 50)}.\n"]
+    found = {r.doc_id: r for r in drop_recurring_lines(docs_of(spark, texts)).collect()}
+    for i, (a, b) in enumerate(around):
+        assert found[i].text == f"{prose(20 + i, 50)}\n  {a} {b}\nThe end."
+        assert found[i].dropped_lines == 1
+    assert (found[2].text, found[2].dropped_lines) == (texts[2], 0)
+
+
 def test_a_field_of_several_words_is_generalised(spark):
     head, tail = prose(1, 3), prose(2, 20)
     texts = [f"{prose(10 + i, 60)}\n{head} {prose(90 + i, 5)} {tail}" for i in range(6)]
