@@ -1,10 +1,13 @@
 """Main text of web pages, found where most pages of their host have it.
 
 Each page scores its containers by the prose directly in them, and votes for
-the best one by its path of tags and classes, with numbers left out.  Spark
+the best one by its path of tags and classes, with numbers left out.  Where
+the best one has headings or more prose beside it, such as a lead or a further
+section, the container around them all takes its place.  Spark
 counts the votes of each host.  Every page is then read again: the text comes
 from the containers that match its host's winning path, or from the page's
-own best one where the host's path is missing.
+own best one where the host's path is missing, and again from what belongs
+beside them.
 
 Pages are read as they come: unclosed and stray tags are tolerated.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +36,7 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLUTTER_TAGS = frozenset("nav footer aside form button select dialog menu iframe object svg canvas head".split())
 _CLUTTER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|"
@@ -41,8 +46,20 @@ _CLOSES = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
            "th": {"td", "th", "tr"}}
 
 
-def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """(path of containers, text, share of it in links) of each block of visible text that isn't clutter."""
+class Block(NamedTuple):
+    """A piece of visible text: its path of containers, the share of it in links, and whether it's a heading."""
+
+    path: tuple[str, ...]
+    text: str
+    linked: float
+    heading: bool
+
+    def under(self, path: str) -> bool:
+        return f"{'/'.join(self.path)}/".startswith(f"{path}/")
+
+
+def read_blocks(page: str) -> list[Block]:
+    """Each block of visible text that isn't clutter."""
     blocks, buffer, linked = [], [], 0
     stack: list[tuple[str, str, bool]] = []  # tag, its step in a path, whether it's clutter
     hidden = links = at = 0
@@ -52,7 +69,8 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         text = " ".join(unescape("".join(buffer)).split())
         if text:
             path = tuple(step for tag, step, _ in stack if tag in _BLOCKS and tag not in _TEXT_BLOCKS)
-            blocks.append((path, text, min(1.0, linked / len(text))))
+            heading = any(tag in _HEADINGS for tag, _, _ in stack)
+            blocks.append(Block(path, text, min(1.0, linked / len(text)), heading))
         buffer.clear()
         linked = 0
 
@@ -108,26 +126,41 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     return blocks
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], str, float]]) -> str:
-    """Path of the container with most prose; half of a block's score also counts for the container around."""
+def widen(blocks: list[Block], path: str) -> str:
+    """The widest container around ``path`` whose other blocks are mostly prose or headings, up to an article or main."""
+    inside = next((block.path for block in blocks if block.under(path)), ())
+    steps = [(step, "/".join(inside[:depth])) for depth, step in enumerate(inside, 1)]
+    for step, around in reversed([x for x in steps if len(x[1]) <= len(path)]):
+        whole = step.split(".")[0] in ("article", "main")
+        others = [block for block in blocks if block.under(around) and not block.under(path)]
+        fitting = sum(len(x.text) for x in others if x.linked < 0.5 and (x.heading or len(x.text) > 80 or x.text[-1] in ".!?"))
+        if fitting < (0.5 if whole else 0.8) * sum(len(x.text) for x in others):
+            break
+        if others:
+            path = around
+        if whole:
+            break
+    return path
+
+
+def best_container(blocks: list[Block]) -> str:
+    """Path of the container with most prose, widened; half of a block's score also counts for the container around."""
     scores: dict[str, float] = {}
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         value = len(text) * (1 - linked) * (1.0 if len(text) > 80 else 0.3)
         for depth, share in ((len(path), 1.0), (len(path) - 1, 0.5)):
             if depth > 0:
                 name = "/".join(path[:depth])
                 scores[name] = scores.get(name, 0.0) + value * share
-    return max(sorted(scores), key=scores.get) if scores else ""
+    return widen(blocks, max(sorted(scores), key=scores.get)) if scores else ""
 
 
 def extract(page: str, winner: str | None) -> str:
-    """The blocks under the winning path, or under the page's best container, joined by blank lines."""
+    """The blocks under the winning path, widened, or under the page's best container, joined by blank lines."""
     blocks = read_blocks(page)
-
-    def under(path: str) -> list[str]:
-        return [text for steps, text, _ in blocks if f"{'/'.join(steps)}/".startswith(f"{path}/")]
-
-    return "\n\n".join((under(winner) if winner else []) or under(best_container(blocks)))
+    found = winner and any(block.under(winner) for block in blocks)
+    path = widen(blocks, winner) if found else best_container(blocks)
+    return "\n\n".join(block.text for block in blocks if block.under(path))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -27,6 +27,23 @@ def test_articles_without_their_surroundings(spark):
     }
 
 
+def texts_of(spark, *html):
+    """Texts of pages that each have a host of their own."""
+    pages = [(i, f"https://{i}.example/", h) for i, h in enumerate(html)]
+    found = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_articles_of_several_containers_are_whole(spark):
+    lead, long, short = prose(1, 30), prose(2, 300), prose(3, 40)
+    menu = "".join(f'<div><a href="/{i}">{prose(i, 4)}</a></div>' for i in range(9))
+    parts = f"""<header><h1>Title</h1></header><div class="lead">{lead}</div>
+        <div class="content"><p>{long}</p></div><section id="more"><p>{short}</p></section>"""
+    whole = f"Title\n\n{lead}\n\n{long}\n\n{short}"
+    assert texts_of(spark, f"<body><div>{menu}</div><article>{parts}</article></body>",
+                    f"<body><div>{menu}</div><div class='post'>{parts.replace('header>', 'div>')}</div></body>") == [whole] * 2
+
+
 def test_odd_pages(spark):
     long = " ".join(f"<p>{prose(i % 50, 40)}</p>" for i in range(3000))
     html = [None, "", "plain words", "<", "<p", "</p></div>", "<div><p>a<p>b</div", "<!-- never closed", f"<body><div>{long}</div>"]
