@@ -9,6 +9,10 @@ from the containers that match its host's winning path, or from the page's
 own best one where the host's path is missing, and again from what belongs
 beside them.
 
+Classes and ids tell clutter such as sidebars, but also the layout of the whole
+page ("no-sidebar").  So a container with such a name is only hidden if the
+page's prose is elsewhere.
+
 Pages are read as they come: unclosed and stray tags are tolerated.
 """
 
@@ -46,21 +50,50 @@ _CLOSES = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
            "th": {"td", "th", "tr"}}
 
 
+# How many times the prose outside a container with a clutter name must its own be for the name not to count
+_HOLDS_MAIN, _HOLDS_ARTICLE, _ENDS_NAME, _STARTS_NAME = 0.0, 1.0, 4.0, 1e9
+
+
 class Block(NamedTuple):
-    """A piece of visible text: its path of containers, the share of it in links, and whether it's a heading."""
+    """A piece of text: its path of containers, the share of it in links, and whether it's a heading.
+
+    ``named`` has the numbers of the containers around it whose names speak of clutter.
+    """
 
     path: tuple[str, ...]
     text: str
     linked: float
     heading: bool
+    named: tuple[int, ...] = ()
+
+    @property
+    def prose(self) -> float:
+        return len(self.text) * (1 - self.linked) * (1.0 if len(self.text) > 80 else 0.3)
 
     def under(self, path: str) -> bool:
         return f"{'/'.join(self.path)}/".startswith(f"{path}/")
 
 
+def without_clutter(blocks: list[Block], needs: list[float]) -> list[Block]:
+    """The blocks outside containers with clutter names, and inside those that hold the page's prose."""
+    freed: set[int] = set()
+    while True:
+        prose: dict[tuple[int, ...], float] = {(): 0.0}
+        for block in blocks:
+            named = tuple(n for n in block.named if n not in freed)
+            prose[named] = prose.get(named, 0.0) + block.prose
+        need = {named: max(needs[n] for n in named) for named in prose if named}
+        fit = [named for named, times in need.items() if prose[named] > times * prose[()]]
+        if not fit:
+            return [block for block in blocks if freed.issuperset(block.named)]
+        freed.update(min(fit, key=lambda named: (need[named], -prose[named])))
+
+
 def read_blocks(page: str) -> list[Block]:
     """Each block of visible text that isn't clutter."""
     blocks, buffer, linked = [], [], 0
+    needs: list[float] = []  # of each container with a clutter name
+    named: list[tuple[int, int]] = []  # the open ones: depth in the stack, number
     stack: list[tuple[str, str, bool]] = []  # tag, its step in a path, whether it's clutter
     hidden = links = at = 0
 
@@ -70,12 +103,15 @@ def read_blocks(page: str) -> list[Block]:
         if text:
             path = tuple(step for tag, step, _ in stack if tag in _BLOCKS and tag not in _TEXT_BLOCKS)
             heading = any(tag in _HEADINGS for tag, _, _ in stack)
-            blocks.append(Block(path, text, min(1.0, linked / len(text)), heading))
+            blocks.append(Block(path, text, min(1.0, linked / len(text)), heading, tuple(n for _, n in named)))
         buffer.clear()
         linked = 0
 
     def pop() -> None:
         nonlocal hidden, links
+        if named and named[-1][0] == len(stack) - 1:
+            flush()
+            named.pop()
         tag, _, clutter = stack.pop()
         hidden -= clutter
         links -= tag == "a"
@@ -110,20 +146,26 @@ def read_blocks(page: str) -> list[Block]:
             elif tag in _BLOCKS:  # an open paragraph ends here even if inline tags inside it never closed
                 tags = [open_tag for open_tag, _, _ in stack]
                 if "p" in tags and not any(t in _BLOCKS for t in tags[len(tags) - tags[::-1].index("p"):]):
-                    while stack.pop()[0] != "p":
-                        pass
-                    hidden, links = sum(c for _, _, c in stack), sum(t == "a" for t, _, _ in stack)
+                    while stack[-1][0] != "p":
+                        pop()
+                    pop()
             names = " ".join("".join(m) for m in _NAMES.findall(found[3])) if found[3] else ""
             inside = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
-            clutter = tag in _CLUTTER_TAGS or tag == "header" and not inside or tag in _BLOCKS and tag not in (
-                "html", "body", "article", "main") and bool(_CLUTTER.search(names))
+            clutter = tag in _CLUTTER_TAGS or tag == "header" and not inside
+            if tag in _BLOCKS and not clutter and tag not in ("html", "body") and _CLUTTER.search(names):
+                if tag not in ("article", "main"):
+                    named.append((len(stack), len(needs)))
+                    needs.append(_STARTS_NAME if any(map(_CLUTTER.match, names.split())) else _ENDS_NAME)
+            elif tag in ("article", "main") and not hidden:
+                for _, n in named:
+                    needs[n] = min(needs[n], _HOLDS_MAIN if tag == "main" else _HOLDS_ARTICLE)
             step = tag + "".join(f".{n}" for n in sorted(set(re.sub(r"\d+", "", names).lower().split())))
             stack.append((tag, step, clutter))
             hidden += clutter
             links += tag == "a"
     take(page[at:] if not page[at:].startswith("<") else "")
     flush()
-    return blocks
+    return without_clutter(blocks, needs)
 
 
 def widen(blocks: list[Block], path: str) -> str:
@@ -146,12 +188,11 @@ def widen(blocks: list[Block], path: str) -> str:
 def best_container(blocks: list[Block]) -> str:
     """Path of the container with most prose, widened; half of a block's score also counts for the container around."""
     scores: dict[str, float] = {}
-    for path, text, linked, _ in blocks:
-        value = len(text) * (1 - linked) * (1.0 if len(text) > 80 else 0.3)
-        for depth, share in ((len(path), 1.0), (len(path) - 1, 0.5)):
+    for block in blocks:
+        for depth, share in ((len(block.path), 1.0), (len(block.path) - 1, 0.5)):
             if depth > 0:
-                name = "/".join(path[:depth])
-                scores[name] = scores.get(name, 0.0) + value * share
+                name = "/".join(block.path[:depth])
+                scores[name] = scores.get(name, 0.0) + block.prose * share
     return widen(blocks, max(sorted(scores), key=scores.get)) if scores else ""
 
 

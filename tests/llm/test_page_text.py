@@ -44,6 +44,20 @@ def test_articles_of_several_containers_are_whole(spark):
                     f"<body><div>{menu}</div><div class='post'>{parts.replace('header>', 'div>')}</div></body>") == [whole] * 2
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    text, other = prose(1, 60), prose(2, 90)
+    side = f'<div class="sidebar"><p>{other}</p></div><div id="comments"><div class="comment-list"><p>{other}</p></div></div>'
+    article = f"<article><p>{text}</p></article>"
+    assert texts_of(
+        spark,
+        f'<body><div id="page" class="has-comments-open right-sidebar">{article}{side}</div></body>',
+        f'<body><div class="site no-sidebar"><div class="content no-sidebar"><p>{text}</p></div>{side}</div></body>',
+        f'<body><div class="widget"><main><p>{text}</p></main></div>{side}</body>',
+        f'<body><div class="post"><p>{text}</p></div>{side}</body>',
+        f'<body><div class="post"><p>{text}</p></div><div class="comments-area"><p>{prose(3, 900)}</p></div></body>',
+    ) == [text] * 5
+
+
 def test_odd_pages(spark):
     long = " ".join(f"<p>{prose(i % 50, 40)}</p>" for i in range(3000))
     html = [None, "", "plain words", "<", "<p", "</p></div>", "<div><p>a<p>b</div", "<!-- never closed", f"<body><div>{long}</div>"]
