@@ -147,10 +147,10 @@ def recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = MIN_TE
     rows = docs.where(F.col(text).isNotNull()).select(text, F.xxhash64(text).alias("text_key"))
     parsed = written(rows.mapInArrow(
         parse, ", ".join(["template long, text_key long, span long", *[f"{name} long" for name in signs]])), "line_templates")
+    # tables are written before each join, so that a template of very many texts can be spread over tasks
     common = parsed.groupBy("template").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-    shared = parsed if min_texts < 2 else written(
-        parsed.join(common.where("low <> high").select("template"), "template"), "shared_templates")
-    # each round's tables are written, so that a template of very many texts is spread over tasks when they are joined
+    shared = parsed if min_texts < 2 else written(parsed.join(written(
+        common.where("low <> high").select("template"), "common_templates"), "template"), "shared_templates")
     rest, recurring = shared, []
     for number in range(1, min_texts + 1):
         leaders = written(rest.groupBy("template").agg(
