@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.functions.ranking import broadcast_if_small
 from innsight.llm.decontamination import find_items
 from innsight.llm.language_model import score_texts
 from innsight.llm.line_rules import clean_lines
 from innsight.llm.line_templates import drop_recurring_lines
 from innsight.llm.near_copies import near_copy_groups
 from innsight.llm.page_text import extract_pages
-from innsight.llm.rows import in_fold
+from innsight.llm.rows import in_fold, saved
 from innsight.llm.secret_scan import find_secrets
 from innsight.llm.site_quality import site_quality
 from innsight.llm.source_mix import mix_plan
 from innsight.llm.toxicity import score_toxicity
+from innsight.llm.vector_codes import compress_vectors
+from innsight.llm.whitening import whiten
 from innsight.sources.tables import table_path
 
+BROADCAST_LABELS = 100_000
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -95,3 +102,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-rule counts and verdict of every document."""
     return clean_lines(_table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the sixteen strongest components, scaled to variance 1.
+
+    A deviation over 64 bits is null.
+    """
+    white = whiten(_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte code of every embedding, with its error and that of its label, and a digest of the codebooks."""
+    codes = compress_vectors(_table(spark, data_dir, "embeddings"))
+    errors = codes.rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    errors = broadcast_if_small(saved(errors.withColumnRenamed("label", "of")), BROADCAST_LABELS)
+    digest = hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.rows.join(errors, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        F.col("key").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
