@@ -12,6 +12,7 @@ from innsight.llm.decontamination import find_items
 from innsight.llm.language_model import score_texts
 from innsight.llm.line_rules import clean_lines
 from innsight.llm.line_templates import drop_recurring_lines
+from innsight.llm.minhash_groups import minhash_groups
 from innsight.llm.near_copies import near_copy_groups
 from innsight.llm.page_text import extract_pages
 from innsight.llm.rows import in_fold, saved
@@ -85,6 +86,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_groups(_table(spark, data_dir, "documents")).drop("text_group", "text_key")
 
 
+def minhash_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are 85 % alike, found by MinHash, and the one of each that is kept."""
+    return minhash_groups(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model that a seventh of them didn't train."""
     held_out = in_fold("doc_id", 7, 2)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _MASK = (1 << 64) - 1
 SLICE_BYTES = 2 << 20
@@ -176,4 +177,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
 
 
 def text_lengths(column: pa.Array) -> np.ndarray:
-    return np.diff(text_bytes(column).offsets)
+    """Bytes of each text or binary value; a null has none."""
+    return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -12,14 +12,14 @@ def shingle_set(text):
     return {tuple(found[i: i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def plain_groups(rows):
+def plain_groups(rows, percent=75):
     """(id, set size, least id of the group) of each row, from all pairs."""
     sets = [shingle_set(text) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
             both = len(a & sets[j])
-            if both and 100 * both >= 75 * (len(a) + len(sets[j]) - both) and group[i] != group[j]:
+            if both and 100 * both >= percent * (len(a) + len(sets[j]) - both) and group[i] != group[j]:
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     least = {}
