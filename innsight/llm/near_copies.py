@@ -16,11 +16,9 @@ of five-word shingles.  The join works in four steps:
 3. Two classes meet at the rarest signature they share, so neither shares any
    that is rarer still.  The number of those bounds the size of a possible
    partner, which spares most comparisons within large groups of similar texts.
-4. What is left is compared exactly, in three steps that each pass over texts
-   which earlier links already brought together: every text with one partner,
-   the holder that has least of its own; every holder of a signature with the
-   one that has least of its own; then all that may still link.  Components of
-   the verified links give every text its group.
+4. What is left is compared exactly: every text with one partner, the holder
+   that has least of its own, then those that may still link and aren't in one
+   group yet.  Components of the verified links give every text its group.
 
 A large set's segments could hold so many shingles together that S doesn't
 exceed H; with the sizes used here that has a chance below 1e-11 a set.
@@ -35,11 +33,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.ranking import broadcast_if_small
-from innsight.llm.components import components
+from innsight.llm.buckets import linked_groups, with_root
 from innsight.llm.packing import PACKED, pack, runs, unpack
 from innsight.llm.rows import part_count, saved
-from innsight.llm.words import distinct_by_row, mix, shingles, slices, split_words, text_bytes
+from innsight.llm.shingle_sets import set_names, sets_of, shingle_sets
+from innsight.llm.words import mix, slices
 
 WORDS = 5
 PERCENT = 75
@@ -47,22 +45,7 @@ SMALL = 512
 MOST = 0xFFFF
 DENSITY = 0.5
 BUFFER = 1_000_000
-_HOLDERS = "signature long, class long, n int, most int"
-BROADCAST_TEXTS = 1_000_000
-
-
-def _sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles in order by row, and where each row's begin (with a last end)."""
-    words = split_words(text_bytes(texts, lower=True))
-    hashes, rows = distinct_by_row(*shingles(words, n))
-    return hashes, rows, np.searchsorted(rows, np.arange(len(texts) + 1))
-
-
-def _classes(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each row's whole set; 0 for an empty set."""
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))])
-    sizes = np.diff(ends)
-    return np.where(sizes > 0, mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)), np.uint64(0))
+_HOLDERS = "bucket long, class long, n int, most int"
 
 
 def signatures(hashes: np.ndarray, ends: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
@@ -165,23 +148,6 @@ def _first_partners(table: pa.Table) -> pa.Table:
         "class": members[order].view(np.int64), "own": least[order], "partner": partner[order].view(np.int64)})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets really link."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    sided = pairs.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("set_b")), "b")
-    return sided.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("set_a")), "a").select(
-        "a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
-
-
 def near_copy_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -198,8 +164,8 @@ def near_copy_groups(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            hashes, _, ends = _sets(batch.column(text), words)
-            classes = (_classes(hashes, ends) & ~np.uint64(1)).view(np.int64)
+            hashes, ends = shingle_sets(batch.column(text), words)
+            classes = set_names(hashes, ends).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), batch.column("text_key"), pa.array(np.diff(ends)), pa.array(classes)],
                 [key, "text_key", "n_shingles", "class"])
@@ -211,8 +177,8 @@ def near_copy_groups(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seen = [], 0, set()
         for batch in slices(batches, text):
-            hashes, _, ends = _sets(batch.column(text), words)
-            classes = _classes(hashes, ends)
+            hashes, ends = shingle_sets(batch.column(text), words)
+            classes = set_names(hashes, ends)
             new = np.zeros(len(classes), bool)
             for i, c in enumerate(classes.tolist()):
                 new[i] = c not in seen
@@ -234,22 +200,12 @@ def near_copy_groups(
         .groupBy("part").applyInArrow(lambda t: _shared(t, parts), PACKED)
         .groupBy("part").applyInArrow(lambda t: _cheapest(t, parts, percent), PACKED)
     )
-    sets = _shingle_sets(keyed, rows, holders, text, words)
-    member = holders.mapInArrow(_open_rows, _HOLDERS)
+    members = holders.mapInArrow(_open_rows, _HOLDERS)
+    sets = sets_of(keyed, rows, members.select("class").distinct(), text, words)
     first = holders.groupBy("part").applyInArrow(_first_partners, "class long, own long, partner long").groupBy("class").agg(
         F.min(F.struct("own", "partner")).alias("best"))
-    compared = saved(_pairs(first, "class", "best.partner"))
-    links = saved(_verified(compared, sets, percent))
-    roots = components(links)
-    for step in (_with_first_holder, _with_all_holders):
-        pairs = saved(step(_apart(member, roots)).join(compared, ["a", "b"], "left_anti"))
-        more = saved(_verified(pairs, sets, percent))
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            roots = components(links)
-        compared = compared.unionByName(pairs)
-
-    placed = rows.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    stars = first.select(F.least("class", "best.partner").alias("a"), F.greatest("class", "best.partner").alias("b")).distinct()
+    placed = with_root(rows, linked_groups(members.distinct(), stars, sets, percent))
     least = placed.where("n_shingles > 0").groupBy("root").agg(F.min(key).alias("component_id"))
     return placed.join(least, "root", "left").select(
         key, "n_shingles",
@@ -258,35 +214,6 @@ def near_copy_groups(
     )
 
 
-def _pairs(df: DataFrame, x: str, y: str) -> DataFrame:
-    return df.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-
-
-def _apart(member: DataFrame, roots: DataFrame) -> DataFrame:
-    """Holders, with their roots, of the signatures whose holders are in different components."""
-    placed = member.distinct().join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn(
-        "root", F.coalesce("root", "class"))
-    split = placed.groupBy("signature").agg(
-        F.min("root").alias("x"), F.max("root").alias("y"),
-        F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "class", "root", "n", "most")).alias("first"),
-    ).where("x <> y")
-    return placed.join(split.select("signature", "first"), "signature")
-
-
-def _with_first_holder(apart: DataFrame) -> DataFrame:
-    """Each holder with the one that has least of its own, unless they are together or their sizes rule a link out."""
-    return _pairs(
-        apart.where("root <> first.root and n <= first.most and first.n <= most"), "class", "first.class")
-
-
-def _with_all_holders(apart: DataFrame) -> DataFrame:
-    """All holders of a signature that may still link."""
-    other = apart.select(
-        "signature", F.col("class").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("most").alias("most_b"))
-    return apart.drop("first").withColumnRenamed("class", "a").join(other, "signature").where(
-        "a < b and root <> root_b and n <= most_b and n_b <= most").select("a", "b").distinct()
-
-
 def _open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, members, room = unpack(pa.Table.from_batches([batch]))
@@ -294,21 +221,7 @@ def _open_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys.view(np.int64)), pa.array((members & ~np.uint64(1)).view(np.int64)),
              pa.array((room >> 16).astype(np.int32)), pa.array((room & MOST).astype(np.int32))],
-            ["signature", "class", "n", "most"])
-
-
-def _shingle_sets(keyed: DataFrame, rows: DataFrame, holders: DataFrame, text: str, words: int) -> DataFrame:
-    """(class, shingles) of every class that holds a candidate signature, from one text of each."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
-            hashes, _, ends = _sets(batch.column(text), words)
-            sets = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(sets, pa.binary())], ["class", "shingles"])
-
-    wanted = holders.mapInArrow(_open_rows, _HOLDERS).select("class").distinct()
-    one = rows.groupBy("class").agg(F.min("text_key").alias("text_key")).join(wanted, "class")
-    texts = keyed.join(broadcast_if_small(saved(one), BROADCAST_TEXTS), "text_key").groupBy("class").agg(F.min(text).alias(text))
-    return saved(texts.select("class", text).mapInArrow(build, "class long, shingles binary"))
+            ["bucket", "class", "n", "most"])
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
