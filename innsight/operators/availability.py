@@ -25,11 +25,14 @@ from innsight.functions.stays import (
     span_low,
 )
 from innsight.schemas import ROOM_COLUMNS
+from innsight.session import ensure_checkpoint_dir
 
 ALTERNATIVES = 5
 # Most distinct (capacity, beds) room kinds expected; a larger inventory
 # still works, it just is not broadcast.
 MAX_BROADCAST_KINDS = 100_000
+# Most pairs of (date range, week) sent to every task; more are joined by week.
+MAX_BROADCAST_RANGES = 500_000
 
 
 def guests_col():
@@ -53,8 +56,7 @@ def capacity_check(requests: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def eligible_requests(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     """Requests that pass the capacity check, with their party size as ``guests``."""
-    fits = capacity_check(requests, rooms).where("fits").select("request_id", "guests")
-    return requests.join(fits, "request_id")
+    return requests.withColumn("guests", guests_col()).where(F.col("guests") <= rooms.select(F.max("max_occ")).scalar())
 
 
 def _span_filter(stays: DataFrame, lo, hi) -> DataFrame:
@@ -168,26 +170,53 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     return named.select(*cols).unionByName(anyone.select(*cols))
 
 
+def taken_rooms(ranges: DataFrame, reservations: DataFrame) -> DataFrame:
+    """(begin_date, end_date, room_code): for each date range, the rooms that some stay blocks.
+
+    Many requests want the same dates, so ``ranges`` are few: at most the days
+    ahead times the lengths of stays.  They are broadcast after a count, and
+    the stays are then read once and never shuffled by date.
+    """
+    ranges = ranges.select("begin_date", "end_date").where("begin_date is not null and end_date is not null").distinct()
+    lo, hi = _request_span(ranges)
+    if lo is None:
+        return ranges.withColumn("room_code", F.lit(None).cast("string"))
+    spread = broadcast_if_small(
+        _bucketed(ranges, "begin_date", "end_date", lo, hi, "r"), MAX_BROADCAST_RANGES)
+    stays = _span_filter(reservations.select("room_code", "check_in", "check_out").dropna(), lo, hi)
+    stays = _bucketed(stays, "check_in", "check_out", lo, hi, "s").withColumnRenamed("bucket", "s_bucket")
+    hit = blocks("check_in", "check_out", "begin_date", "end_date")
+    return stays.join(spread, F.col("bucket") == F.col("s_bucket")).where(hit).select(
+        "begin_date", "end_date", "room_code").distinct()
+
+
+def free_matches(requests: DataFrame, ranked: DataFrame, reservations: DataFrame) -> DataFrame:
+    """(request_id, room_rank) of every free room that meets a request's wishes, written down.
+
+    ``ranked`` comes from :func:`ranked_rooms`.  Rooms are looked up per date
+    range (:func:`taken_rooms`), not per request.  The narrow result is
+    checkpointed, since numbering, alternatives and reports all start from it.
+    """
+    cand = candidate_rooms(requests, ranked).select("request_id", "begin_date", "end_date", "room_code", "room_rank")
+    ensure_checkpoint_dir(requests.sparkSession)
+    return cand.join(taken_rooms(requests, reservations), ["begin_date", "end_date", "room_code"], "left_anti").select(
+        "request_id", "room_rank").checkpoint(eager=True)
+
+
+def _numbered(free: DataFrame, ranked: DataFrame) -> DataFrame:
+    return number_by_rank(free, "request_id", "room_rank").join(ranked, "room_rank").select(
+        "request_id", "option_no", *ROOM_COLUMNS)
+
+
 def available_rooms(requests: DataFrame, rooms: DataFrame, reservations: DataFrame) -> DataFrame:
     """Free rooms meeting each request's wishes, numbered by room code.
 
-    Candidates come from :func:`candidate_rooms`; a candidate is dropped
-    when any stay of the same room (exact code) blocks the dates.  An
-    ``Any`` request can match most of the inventory, so numbering uses a
+    An ``Any`` request can match most of the inventory, so numbering uses a
     distributed rank rather than a per-request window.
     Columns: request_id, option_no, then the seven room columns.
     """
-    cand = candidate_rooms(requests, ranked_rooms(rooms))
-    span = _request_span(requests)
-    blocked = (
-        blocking_pairs(
-            cand.select("request_id", "room_code", "begin_date", "end_date"), reservations, ("room_code",), span
-        )
-        .select("request_id", "room_code")
-        .distinct()
-    )
-    free = cand.join(blocked, ["request_id", "room_code"], "left_anti")
-    return number_by_rank(free, "request_id", "room_rank").select("request_id", "option_no", *ROOM_COLUMNS)
+    ranked = ranked_rooms(rooms)
+    return _numbered(free_matches(requests, ranked, reservations), ranked)
 
 
 def alternative_rooms(requests: DataFrame, rooms: DataFrame, k: int = ALTERNATIVES) -> DataFrame:
@@ -228,13 +257,11 @@ def room_offers(requests: DataFrame, rooms: DataFrame, reservations: DataFrame,
     ``match_kind`` tells which.  Requests failing the capacity check get no
     rows; requests without dates get alternatives.
     """
-    exact = available_rooms(requests, rooms, reservations).withColumn("match_kind", F.lit("exact"))
-    alt = (
-        alternative_rooms(requests, rooms, k)
-        .drop("similarity")
-        .join(exact.select("request_id").distinct(), "request_id", "left_anti")
-        .withColumn("match_kind", F.lit("alternative"))
-    )
+    ranked = ranked_rooms(rooms)
+    free = free_matches(requests, ranked, reservations)
+    exact = _numbered(free, ranked).withColumn("match_kind", F.lit("exact"))
+    others = requests.join(free.select("request_id").distinct(), "request_id", "left_anti")
+    alt = alternative_rooms(others, ranked, k).withColumn("match_kind", F.lit("alternative"))
     cols = ["request_id", "option_no", "match_kind", *ROOM_COLUMNS]
     return exact.select(*cols).unionByName(alt.select(*cols))
 

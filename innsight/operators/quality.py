@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from innsight.functions.scans import scan_before, sliding_neighbours
 from innsight.functions.stays import dated_stays, distinct_stays, night_dates
+from innsight.functions.text import trimmed
 from innsight.session import ensure_checkpoint_dir
 
 
@@ -106,7 +107,7 @@ def capacity_violations(rooms: DataFrame, reservations: DataFrame) -> DataFrame:
 
 
 def normalized_room_code(c):
-    return F.upper(F.trim(c))
+    return F.upper(trimmed(c))
 
 
 def orphan_reservations(rooms: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -256,9 +257,9 @@ WHERE s.adults IS NOT NULL AND s.kids IS NOT NULL AND r.max_occ IS NOT NULL AND
 
 ORPHAN_RESERVATIONS_SQL = f"""
 WITH s AS ({_DISTINCT}),
-g AS (SELECT upper(trim(room_code)) AS norm, min(room_code) AS likely_room FROM rooms GROUP BY 1)
+g AS (SELECT upper(trim(room_code, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS norm, min(room_code) AS likely_room FROM rooms GROUP BY 1)
 SELECT s.code, s.room_code, g.likely_room
-FROM s LEFT JOIN g ON g.norm = upper(trim(s.room_code))
+FROM s LEFT JOIN g ON g.norm = upper(trim(s.room_code, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))
 WHERE s.room_code IS NULL OR s.room_code NOT IN (SELECT room_code FROM rooms)
 """
 

@@ -30,11 +30,20 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
     return work_dir(spark, "store", digest)
 
 
+def appends_dir(spark: SparkSession, data_dir: str) -> str:
+    """The booking batches appended to the reservations table, one folder each.
+
+    A batch holds its reservations' columns and those of their confirmations,
+    so a booking is confirmed and in the table from the same moment on.
+    """
+    return f"{store_dir(spark, data_dir)}/reservations_appends"
+
+
 def reservations_table(spark: SparkSession, data_dir: str, exclude_batch: str | None = None) -> DataFrame:
     """The reservations table: the delivered rows plus every committed booking batch."""
     base = Tables(spark, data_dir).reservations
     appended = read_batches(
-        spark, f"{store_dir(spark, data_dir)}/reservations_appends", schemas.RESERVATIONS, exclude=exclude_batch
+        spark, appends_dir(spark, data_dir), schemas.RESERVATIONS, exclude=exclude_batch
     )
     return base.unionByName(appended)
 
@@ -53,16 +62,15 @@ def run_booking_batch(spark: SparkSession, data_dir: str, batch_id: str | None =
 
     Offers are computed against the table as it stood before this batch, and
     a request booked by an earlier batch isn't booked again.  The batch is
-    named after the delivery unless ``batch_id`` is given.  Confirmations are
-    written first and the appended rows are read back from them, so both
-    always agree; without bookings nothing is written.  Returns the
-    confirmation rows of this batch.
+    named after the delivery unless ``batch_id`` is given.  A single write adds
+    the bookings to the table and confirms them, so a stop at any moment leaves
+    either all of a batch or nothing; without bookings nothing is written.
+    Returns the confirmation rows of this batch.
     """
-    store = store_dir(spark, data_dir)
     batch_id = batch_id or delivery(spark, data_dir, "rooms", "reservations", "requests", "choices")
-    folder = f"{store}/booking_confirmations"
-    confirm_path = f"{folder}/batch_id={batch_id}"
-    if not committed(spark, confirm_path):
+    folder = appends_dir(spark, data_dir)
+    path = f"{folder}/batch_id={batch_id}"
+    if not committed(spark, path):
         t = Tables(spark, data_dir)
         before = reservations_table(spark, data_dir, exclude_batch=batch_id)
         offers = availability.room_offers(t.requests, t.rooms, before)
@@ -73,9 +81,7 @@ def run_booking_batch(spark: SparkSession, data_dir: str, batch_id: str | None =
             new_rows = bookings.book_reservations(before, t.requests, offers, open_choices)
         if append_batch(new_rows, folder, batch_id) is None:
             return new_rows.limit(0).select(*bookings.CONFIRMATION_COLUMNS)
-    confirmations = _read(spark, confirm_path)
-    append_batch(confirmations.select(*RESERVATION_COLUMNS), f"{store}/reservations_appends", batch_id)
-    return confirmations.select(*bookings.CONFIRMATION_COLUMNS)
+    return _read(spark, path).select(*bookings.CONFIRMATION_COLUMNS)
 
 
 def booking_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from innsight.operators import availability, cancellations
 from innsight.plans import batch_jobs
 from innsight.schemas import RESERVATION_COLUMNS, TABLES
+from innsight.sources import sinks
 from tests.oracle import assert_same
 
 
@@ -18,7 +19,7 @@ def data_copy(sf_small):
     """A private copy of the small tables, so each test has its own store."""
     d = tempfile.mkdtemp(prefix="innsight-data-")
     for name in TABLES:
-        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), d)
+        shutil.copyfile(os.path.join(sf_small, f"{name}.parquet"), os.path.join(d, f"{name}.parquet"))
     return d
 
 
@@ -92,5 +93,28 @@ def test_growing_deliveries_book_each_request_once(spark, sf_small, data_copy, m
 def test_nothing_is_written_without_bookings(spark, sf_small, data_copy):
     _deliver(spark, sf_small, data_copy, "choices", 0)
     assert batch_jobs.booking_batch(spark, data_copy).count() == 0
-    assert not batch_jobs.committed(spark, batch_jobs.store_dir(spark, data_copy) + "/booking_confirmations")
+    assert not batch_jobs.committed(spark, batch_jobs.store_dir(spark, data_copy) + "/reservations_appends")
     assert batch_jobs.reservations_table(spark, data_copy).count() == batch_jobs.Tables(spark, data_copy).reservations.count()
+
+
+def test_a_stopped_batch_loses_no_booking(spark, sf_small, data_copy, monkeypatch):
+    """The first run dies right after its first write; a changed table of choices follows."""
+    publish = sinks._publish
+
+    def publish_and_stop(df, path):
+        publish(df, path)
+        raise RuntimeError("stopped")
+
+    _deliver(spark, sf_small, data_copy, "choices", 5)
+    monkeypatch.setattr(sinks, "_publish", publish_and_stop)
+    with pytest.raises(RuntimeError):
+        batch_jobs.booking_batch(spark, data_copy)
+    monkeypatch.setattr(sinks, "_publish", publish)
+    _deliver(spark, sf_small, data_copy, "choices", 10)
+    batch_jobs.booking_batch(spark, data_copy)
+    confirmed = spark.read.parquet(batch_jobs.appends_dir(spark, data_copy))
+    requests = [r.request_id for r in confirmed.collect()]
+    assert requests and len(set(requests)) == len(requests)
+    table = batch_jobs.reservations_table(spark, data_copy)
+    found = table.join(confirmed.select("code"), "code").groupBy("code").count().collect()
+    assert len(found) == len(requests) and {r["count"] for r in found} == {1}

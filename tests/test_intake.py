@@ -13,7 +13,7 @@ from tests.oracle import assert_same
 def data_copy(odd_dir):
     d = tempfile.mkdtemp(prefix="innsight-data-")
     for name in ("rooms", "reservations", "requests"):
-        shutil.copy(os.path.join(odd_dir, f"{name}.parquet"), d)
+        shutil.copyfile(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(d, f"{name}.parquet"))
     return d
 
 

@@ -25,5 +25,7 @@ def test_like_takes_patterns_of_any_length(spark):
     for n in (2_000, 50_000):
         rows += [("x" * n, "X" * n, True), ("x" * n + "\\", "x" * n + "\\", True), ("x" * n, "x" * n + "\\", False),
                  ("x" * n + "\\", "x" * n + "\\\\", True), ("x" * n, "%" + "x" * (n - 1), True)]
+    rows += [("x" * 60_000, "_" * 60_000, True), ("x" * 60_000, "_" * 59_999, False), ("x", "_" * 50_000, False),
+             ("xyz", "__%_%", True), ("xy", "__%_%", False), ("a\nb", "a\\\nb", True), ("a\nb", "a_b", True), ("", "%", True)]
     df = spark.createDataFrame(rows, "v string, p string, want boolean")
     assert df.where(ilike_whole("v", "p") != F.col("want")).count() == 0
