@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight import schemas
-from innsight.operators import availability, bookings, cancellations, occupancy, revenue
+from innsight.operators import availability, bookings, cancellations, occupancy, repair, revenue
 from innsight.schemas import RESERVATION_COLUMNS
 from innsight.session import work_dir
 from innsight.sources.sinks import append_batch, committed, delivery_id, qualified, read_batches, write_once
@@ -22,6 +22,7 @@ from innsight.sources.tables import Tables, table_path
 
 REPORT_DAY = "2024-06-01"
 REPORT_YEAR = 2024
+DORMITORIES = ("HALL01",)
 
 
 def store_dir(spark: SparkSession, data_dir: str) -> str:
@@ -161,6 +162,25 @@ def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_nightly_close(spark, data_dir)
 
 
+def double_booking_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve upcoming double bookings and write the reservations with their new rooms.
+
+    Under the folder's store, in ``double_bookings/<delivery>``: ``moves`` lists
+    every stay that must move, ``unplaced`` those for which no room is left,
+    and ``reservations`` the whole table with the new rooms.  The delivered
+    table stays as it is.  Returns the moves.
+    """
+    name = delivery(spark, data_dir, "rooms", "reservations")
+    folder = f"{store_dir(spark, data_dir)}/double_bookings/{name}"
+    t = Tables(spark, data_dir)
+    if not committed(spark, f"{folder}/moves"):
+        write_once(repair.repair_double_bookings(t.reservations, t.rooms, REPORT_DAY, DORMITORIES), f"{folder}/moves")
+    moves = _read(spark, f"{folder}/moves")
+    write_once(moves.where("new_room is null"), f"{folder}/unplaced")
+    write_once(repair.with_moves(t.reservations, moves), f"{folder}/reservations")
+    return moves
+
+
 # The same results stated in DuckDB SQL for the nightly close: cancellations first,
 # then offers and bookings against what remains, codes after every earlier one.
 

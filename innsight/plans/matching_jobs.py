@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.operators import availability, bookings, cancellations, pricing, search
+from innsight.operators import availability, bookings, cancellations, free_time, pricing, search
 from innsight.sources.tables import Tables
 
+TODAY = "2024-06-01"
+SUMMER_END = "2024-08-31"
+
 
 def capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the largest room can hold each request's party."""
@@ -129,3 +132,15 @@ def max_request_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     return allocation.max_request_placement(t.requests, t.rooms, t.reservations)
+
+
+def flexible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest dates with a free room, for each request that has none on its own dates."""
+    t = Tables(spark, data_dir)
+    return free_time.flexible_dates(t.requests, t.rooms, t.reservations, TODAY)
+
+
+def price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest price of a free room for every summer arrival, length of stay and party size."""
+    t = Tables(spark, data_dir)
+    return free_time.price_calendar(t.rooms, t.reservations, TODAY, SUMMER_END)

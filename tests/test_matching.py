@@ -1,6 +1,6 @@
 import pytest
 
-from innsight.operators import availability, cancellations, pricing, search
+from innsight.operators import availability, cancellations, free_time, pricing, search
 from innsight.plans import matching_jobs as jobs
 from tests.oracle import assert_same
 
@@ -17,6 +17,8 @@ CASES = [
     (jobs.booking_funnel, availability.BOOKING_FUNNEL_SQL),
     (jobs.occupied_alternatives, availability.OCCUPIED_ALTERNATIVES_SQL),
     (jobs.unmet_demand_by_night, availability.UNMET_DEMAND_BY_NIGHT_SQL),
+    (jobs.flexible_dates, free_time.FLEXIBLE_DATES_SQL),
+    (jobs.price_calendar, free_time.PRICE_CALENDAR_SQL),
     (jobs.stay_list_prices, pricing.STAY_LIST_PRICES_SQL),
     (jobs.lookup_reservations, cancellations.LOOKUP_RESERVATIONS_SQL),
     (jobs.cancellations_by_room, cancellations.CANCELLATIONS_BY_ROOM_SQL),
