@@ -118,14 +118,31 @@ def blocking_pairs(
     return joined.where(hit).drop("bucket", "s_bucket", "r_lo", "s_lo", "check_in", "check_out")
 
 
+def blocked_ranges(ranges: DataFrame, reservations: DataFrame, *columns: str) -> DataFrame:
+    """(begin_date, end_date) and ``columns`` of the stay, for each distinct date range and stay that blocks it.
+
+    Many requests want the same dates, so ``ranges`` are few: at most the days
+    ahead times the lengths of stays.  They are broadcast after a count, and
+    the stays are then read once and never shuffled by date, however many fall
+    in the same weeks.
+    """
+    ranges = ranges.select("begin_date", "end_date").where("begin_date is not null and end_date is not null").distinct()
+    lo, hi = _request_span(ranges)
+    if lo is None:
+        return ranges.crossJoin(reservations.select(*columns).limit(0))
+    spread = broadcast_if_small(_bucketed(ranges, "begin_date", "end_date", lo, hi, "r"), MAX_BROADCAST_RANGES)
+    dated = reservations.where("check_in is not null and check_out is not null").select("check_in", "check_out", *columns)
+    stays = _bucketed(_span_filter(dated, lo, hi), "check_in", "check_out", lo, hi, "s").withColumnRenamed("bucket", "s_bucket")
+    hit = blocks("check_in", "check_out", "begin_date", "end_date") & (F.col("bucket") == first_shared_bucket("s_lo", "r_lo"))
+    return stays.join(spread, F.col("bucket") == F.col("s_bucket")).where(hit).select("begin_date", "end_date", *columns)
+
+
 def stay_conflicts(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     """(request_id, room_code, code) for every stay, in any room, that blocks a request."""
     req = requests.select("request_id", "begin_date", "end_date")
-    return (
-        blocking_pairs(req, reservations)
-        .select("request_id", F.col("stay_room").alias("room_code"), "code")
-        .dropDuplicates(["request_id", "code"])
-    )
+    stays = blocked_ranges(req, reservations, "room_code", "code").dropDuplicates(["begin_date", "end_date", "code"])
+    return stays.join(broadcast_if_small(req, MAX_BROADCAST_RANGES), ["begin_date", "end_date"]).select(
+        "request_id", "room_code", "code")
 
 
 def _bed_ok(bed_pref, bed_type):
@@ -170,36 +187,17 @@ def candidate_rooms(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     return named.select(*cols).unionByName(anyone.select(*cols))
 
 
-def taken_rooms(ranges: DataFrame, reservations: DataFrame) -> DataFrame:
-    """(begin_date, end_date, room_code): for each date range, the rooms that some stay blocks.
-
-    Many requests want the same dates, so ``ranges`` are few: at most the days
-    ahead times the lengths of stays.  They are broadcast after a count, and
-    the stays are then read once and never shuffled by date.
-    """
-    ranges = ranges.select("begin_date", "end_date").where("begin_date is not null and end_date is not null").distinct()
-    lo, hi = _request_span(ranges)
-    if lo is None:
-        return ranges.withColumn("room_code", F.lit(None).cast("string"))
-    spread = broadcast_if_small(
-        _bucketed(ranges, "begin_date", "end_date", lo, hi, "r"), MAX_BROADCAST_RANGES)
-    stays = _span_filter(reservations.select("room_code", "check_in", "check_out").dropna(), lo, hi)
-    stays = _bucketed(stays, "check_in", "check_out", lo, hi, "s").withColumnRenamed("bucket", "s_bucket")
-    hit = blocks("check_in", "check_out", "begin_date", "end_date")
-    return stays.join(spread, F.col("bucket") == F.col("s_bucket")).where(hit).select(
-        "begin_date", "end_date", "room_code").distinct()
-
-
 def free_matches(requests: DataFrame, ranked: DataFrame, reservations: DataFrame) -> DataFrame:
     """(request_id, room_rank) of every free room that meets a request's wishes, written down.
 
-    ``ranked`` comes from :func:`ranked_rooms`.  Rooms are looked up per date
-    range (:func:`taken_rooms`), not per request.  The narrow result is
+    ``ranked`` comes from :func:`ranked_rooms`.  Taken rooms are looked up per
+    date range (:func:`blocked_ranges`), not per request.  The narrow result is
     checkpointed, since numbering, alternatives and reports all start from it.
     """
     cand = candidate_rooms(requests, ranked).select("request_id", "begin_date", "end_date", "room_code", "room_rank")
     ensure_checkpoint_dir(requests.sparkSession)
-    return cand.join(taken_rooms(requests, reservations), ["begin_date", "end_date", "room_code"], "left_anti").select(
+    taken = blocked_ranges(requests, reservations, "room_code").distinct()
+    return cand.join(taken, ["begin_date", "end_date", "room_code"], "left_anti").select(
         "request_id", "room_rank").checkpoint(eager=True)
 
 
