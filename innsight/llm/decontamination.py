@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions.ranking import broadcast_if_small
 from innsight.llm.packing import runs
-from innsight.llm.rows import saved
+from innsight.llm.rows import packed, saved, unpacked
 from innsight.llm.words import chain, distinct, slices, split_words, text_bytes
 
 BLOCK_ITEMS = 20_000
+BROADCAST_TEXTS = 1_000_000
 STEP = 64
 SCORE = 0.6
 OVERLAP = 0.5
@@ -238,5 +240,7 @@ def find_items(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item; null and empty texts stay."""
-    found = find_items(docs, benchmark).select(F.col("text_key").alias("_found")).distinct()
-    return docs.join(found, F.xxhash64("text") == F.col("_found"), "left_anti")
+    found = broadcast_if_small(saved(find_items(docs, benchmark).select("text_key").distinct()), BROADCAST_TEXTS)
+    rows = packed(docs, "text")
+    kept = rows.join(found, F.xxhash64("text") == F.col("text_key"), "left_anti")
+    return kept.select(*unpacked(kept, docs, "text"))

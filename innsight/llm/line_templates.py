@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.llm.rows import written
+from innsight.llm.rows import packed, unpacked, written
 from innsight.llm.words import Text, Words, chain, distinct, mix, slices, split_lines, split_words, text_bytes
 
 MIN_TEXTS = 3
@@ -202,9 +202,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_texts: int = M
         return pa.StructArray.from_arrays(
             [pa.array([x for x, _ in left], pa.string()), pa.array([n for _, n in left], pa.int64())], ["text", "touched"])
 
-    spans = recurring_lines(docs, text, min_texts).withColumnRenamed("text_key", "_text_key").withColumnRenamed("spans", "_spans")
-    joined = docs.drop("dropped_lines").join(spans, F.xxhash64(text) == F.col("_text_key"), "left")
-    left = F.arrow_udf(cut, "text string, touched long")(F.when(F.col("_spans").isNotNull(), F.col(text)), F.col("_spans"))
-    return joined.withColumn("_left", left).withColumn(
-        text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.col("_left.text"))).withColumn(
-        "dropped_lines", F.col("_left.touched")).drop("_left", "_spans", "_text_key")
+    docs = docs.drop("dropped_lines")
+    joined = packed(docs, text).join(recurring_lines(docs, text, min_texts), F.xxhash64(text) == F.col("text_key"), "left")
+    left = F.arrow_udf(cut, "text string, touched long")(F.when(F.col("spans").isNotNull(), F.col(text)), F.col("spans"))
+    found = joined.select(text, "rest", "spans", left.alias("left")).select(
+        F.when(F.col("spans").isNull(), F.col(text)).otherwise(F.col("left.text")).alias(text), "rest",
+        F.col("left.touched").alias("dropped_lines"))
+    return found.select(*unpacked(found, docs, text), "dropped_lines")

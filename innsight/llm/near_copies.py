@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from innsight.llm.buckets import linked_groups, with_root
 from innsight.llm.packing import PACKED, pack, runs, unpack
-from innsight.llm.rows import part_count, saved
+from innsight.llm.rows import packed, part_count, saved, unpacked
 from innsight.llm.shingle_sets import set_names, sets_of, shingle_sets
 from innsight.llm.words import mix, slices
 
@@ -229,12 +229,13 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     Rows without words (null and empty texts) aren't copies and all stay.
     """
-    row = F.xxhash64(key, F.xxhash64(text))
     first = near_copy_groups(docs, key, text).where("n_shingles > 0").groupBy("text_group").agg(
         F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "text_key")).alias("first"))
-    first = first.select(F.xxhash64("first.key", "first.text_key").alias("_row"))
+    first = first.select(F.xxhash64("first.key", "first.text_key").alias("row"))
     # the same key can hold the same text several times; one of these rows stays
-    once = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    once = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    rows = packed(docs, key, text)
     spoken = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    kept = docs.where(spoken).withColumn("_row", row).join(first, "_row").withColumn("_once", once).where("_once = 1")
-    return kept.select(*docs.columns).unionByName(docs.where(~spoken))
+    kept = rows.where(spoken).withColumn("row", F.xxhash64(key, F.xxhash64(text))).join(first, "row").withColumn("once", once)
+    kept = kept.where("once = 1").select(*rows.columns).unionByName(rows.where(~spoken))
+    return kept.select(*unpacked(kept, docs, key, text))

@@ -27,25 +27,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.functions.ranking import broadcast_if_small
+from innsight.llm.rows import saved
 from innsight.llm.words import slices
 
+BROADCAST_HOSTS = 500_000
+
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "noscript", "template")}
 
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th figcaption".split())
+_CONTAINERS = _BLOCKS - _TEXT_BLOCKS - {"html", "body"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLUTTER_TAGS = frozenset("nav footer aside form button select dialog menu iframe object svg canvas head".split())
 _CLUTTER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|"
     r"comments?|disqus|repl(?:y|ies)|cookies?|consent|notices?|gdpr|popup|modal|overlay|newsletter|subscribe|signup|"
-    r"login|share|sharing|social|related|recommended|widget|pagination|pager|toolbar|search)(?:$|[\s_-])", re.IGNORECASE)
+    r"login|(?:share|sharing|social)(?=$|\s|[_-](?:buttons?|bar|links?|icons?|tools?|box|list|media|this|on|widget|menu))|related|recommended|widget|pagination|pager|toolbar|search)(?:$|[\s_-])", re.IGNORECASE)
 _CLOSES = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
            "th": {"td", "th", "tr"}}
 
@@ -95,14 +102,16 @@ def read_blocks(page: str) -> list[Block]:
     needs: list[float] = []  # of each container with a clutter name
     named: list[tuple[int, int]] = []  # the open ones: depth in the stack, number
     stack: list[tuple[str, str, bool]] = []  # tag, its step in a path, whether it's clutter
+    places: dict[str, list[int]] = {}  # where in the stack each tag is open, and under "" any block
     hidden = links = at = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(buffer)).split())
         if text:
-            path = tuple(step for tag, step, _ in stack if tag in _BLOCKS and tag not in _TEXT_BLOCKS)
-            heading = any(tag in _HEADINGS for tag, _, _ in stack)
+            # pages may leave out the tags of the document and its body
+            path = ("body", *(step for tag, step, _ in stack if tag in _CONTAINERS))
+            heading = any(places.get(tag) for tag in _HEADINGS)
             blocks.append(Block(path, text, min(1.0, linked / len(text)), heading, tuple(n for _, n in named)))
         buffer.clear()
         linked = 0
@@ -113,6 +122,9 @@ def read_blocks(page: str) -> list[Block]:
             flush()
             named.pop()
         tag, _, clutter = stack.pop()
+        places[tag].pop()
+        if tag in _BLOCKS:
+            places[""].pop()
         hidden -= clutter
         links -= tag == "a"
 
@@ -133,7 +145,7 @@ def read_blocks(page: str) -> list[Block]:
         elif tag == "br":
             take(" ")
         if found[1]:
-            if any(open_tag == tag for open_tag, _, _ in stack):
+            if places.get(tag):
                 while stack[-1][0] != tag:
                     pop()
                 pop()
@@ -144,13 +156,12 @@ def read_blocks(page: str) -> list[Block]:
             if stack and tag in _CLOSES.get(stack[-1][0], ()):
                 pop()
             elif tag in _BLOCKS:  # an open paragraph ends here even if inline tags inside it never closed
-                tags = [open_tag for open_tag, _, _ in stack]
-                if "p" in tags and not any(t in _BLOCKS for t in tags[len(tags) - tags[::-1].index("p"):]):
+                if places.get("p") and places[""][-1] == places["p"][-1]:
                     while stack[-1][0] != "p":
                         pop()
                     pop()
             names = " ".join("".join(m) for m in _NAMES.findall(found[3])) if found[3] else ""
-            inside = any(open_tag in ("article", "main") for open_tag, _, _ in stack)
+            inside = places.get("article") or places.get("main")
             clutter = tag in _CLUTTER_TAGS or tag == "header" and not inside
             if tag in _BLOCKS and not clutter and tag not in ("html", "body") and _CLUTTER.search(names):
                 if tag not in ("article", "main"):
@@ -160,10 +171,14 @@ def read_blocks(page: str) -> list[Block]:
                 for _, n in named:
                     needs[n] = min(needs[n], _HOLDS_MAIN if tag == "main" else _HOLDS_ARTICLE)
             step = tag + "".join(f".{n}" for n in sorted(set(re.sub(r"\d+", "", names).lower().split())))
+            places.setdefault(tag, []).append(len(stack))
+            if tag in _BLOCKS:
+                places.setdefault("", []).append(len(stack))
             stack.append((tag, step, clutter))
             hidden += clutter
             links += tag == "a"
-    take(page[at:] if not page[at:].startswith("<") else "")
+    unfinished = _UNFINISHED.search(page, at)
+    take(page[at: unfinished.start() if unfinished else len(page)])
     flush()
     return without_clutter(blocks, needs)
 
@@ -228,5 +243,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     votes = votes.where("path <> ''").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
     winners = votes.groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("winner"))
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
+    winners = broadcast_if_small(saved(winners), BROADCAST_HOSTS)  # else whole pages are shuffled by host
     return pages.select("page_id", "url", "html", host.alias("host")).join(winners, "host", "left").mapInArrow(
         read, f"{kinds}, text string")

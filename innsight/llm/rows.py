@@ -35,3 +35,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name, uuid.uuid4().hex)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, and all others as the fields 0, 1, ... of one struct ``rest``.
+
+    An operator that adds columns of its own then can't clash with theirs.
+    """
+    rest = [F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(docs.columns) if c not in columns]
+    return docs.select(*columns, F.struct(F.lit(True).alias("row"), *rest).alias("rest"))
+
+
+def unpacked(df: DataFrame, docs: DataFrame, *columns: str) -> list[Column]:
+    """The columns of ``docs``, with their names and order, from what became of its :func:`packed` rows."""
+    return [df[c] if c in columns else df["rest"][str(i)].alias(c) for i, c in enumerate(docs.columns)]

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +90,10 @@ def spans_of(text: str, long_run: bool) -> list[tuple[str, int, int, float | Non
         found += [("hex", r.start() + m.start(), r.start() + m.end(), None)
                   for r in runs for m in HEX.finditer(r[0]) if len(m[0]) >= 24]
         known = sorted((s, e) for _, s, e, _ in found)
+        starts, ends = [s for s, _ in known], list(accumulate((e for _, e in known), max, initial=0))
+        # of the known spans that begin before the run ends, does any end after it begins?
         found += [("random", m.start(), m.end(), randomness(m[0])) for m in runs
-                  if not any(s < m.end() and m.start() < e for s, e in known)]
+                  if ends[bisect_left(starts, m.end())] <= m.start()]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

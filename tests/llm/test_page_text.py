@@ -1,4 +1,6 @@
-from innsight.llm.page_text import extract_pages
+import time
+
+from innsight.llm.page_text import extract_pages, read_blocks
 from tests.llm.conftest import prose
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p {{}}</style></head><body>
@@ -68,3 +70,24 @@ def test_odd_pages(spark):
     assert found[None] == found[1] == ""
     assert found[8].count("\n\n") == 2999
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_valid_pages_that_leave_tags_out(spark):
+    text, other = prose(1, 60), prose(2, 8)
+    assert texts_of(
+        spark,
+        f"<title>T</title><p>{text}</p><p>{text}</p><div>{other}.</div>",  # no body tag
+        f"<body><article><p>{text}</p><p>&lt; 3 grams</p><p>< 3 grams {other}",  # text that begins with <, and no end tags
+        f'<body><article><p>{text}</p><div class="share-price">{other}.</div><div class="share-buttons">Send</div></article></body>',
+    ) == [f"{text}\n\n{text}\n\n{other}.", f"{text}\n\n< 3 grams\n\n< 3 grams {other}", f"{text}\n\n{other}."]
+
+
+def test_time_grows_with_the_number_of_unclosed_tags():
+    def seconds(n):
+        page = "<body><div><p>" + "<span>word <i>x</i>" * n
+        began = time.process_time()
+        assert read_blocks(page)
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4000), 0.01)

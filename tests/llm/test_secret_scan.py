@@ -1,9 +1,10 @@
 import hashlib
 import random
 import re
+import time
 
 from innsight.llm.jobs import secret_spans
-from innsight.llm.secret_scan import find_secrets, randomness
+from innsight.llm.secret_scan import find_secrets, randomness, spans_of
 from tests.llm.conftest import docs_of, prose
 
 PATTERNS = (  # kind, pattern, the group that counts and its least length
@@ -48,3 +49,11 @@ def test_random_strings_are_found_and_long_words_are_not(spark):
 def test_odd_rows(spark, odd_docs, no_docs):
     assert [r.secrets for r in find_secrets(odd_docs).collect()] == [[]] * odd_docs.count()
     assert find_secrets(no_docs).count() == 0
+
+
+def test_a_long_text_full_of_secrets_takes_seconds():
+    pick = random.Random(6)  # made-up hex strings that open nothing
+    text = " ".join(f"{pick.getrandbits(120):030x} token={pick.getrandbits(60)}" for _ in range(40_000))
+    began = time.process_time()
+    assert len(spans_of(text, True)) >= 80_000
+    assert time.process_time() - began < 20
