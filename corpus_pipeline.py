@@ -3,6 +3,12 @@
 Each stage takes the documents that the one before kept, and writes what it
 keeps as a Parquet table in the shared folder; :func:`run` chains them.
 Besides the documents, a stage may read other tables of the same folder.
+
+Every stage takes any further columns, whatever their names, and returns them
+unchanged.  Null and empty texts aren't toxic, hold no lines, copies or
+benchmark items, and stay until the mix, which gives texts without words no
+copies.  Of rows with the same text one stays, that with the least doc_id (a
+null one last); an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from pyspark.sql import functions as F
 from innsight.llm.decontamination import drop_contaminated
 from innsight.llm.line_templates import drop_recurring_lines
 from innsight.llm.near_copies import keep_one_of_each_group
+from innsight.llm.rows import packed, unpacked
 from innsight.llm.source_mix import mix_documents
 from innsight.llm.toxicity import score_toxicity
 from innsight.session import work_dir
@@ -24,16 +31,18 @@ from innsight.sources.tables import table_path
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return score_toxicity(docs, labels).where("toxicity < 0.5").select(*docs.columns)
+    kept = score_toxicity(packed(docs, "doc_id", "text"), labels).where("toxicity < 0.5")
+    return kept.select(*unpacked(kept, docs, "doc_id", "text"))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines and sentences whose template recurs in otherwise unlike documents."""
-    cleaned = drop_recurring_lines(docs)
+    cleaned = drop_recurring_lines(packed(docs, "doc_id", "text"))
+    columns = unpacked(cleaned, docs, "doc_id", "text")
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("dropped_lines") > 0, F.length("text").cast(
-            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return cleaned.select(*docs.columns)
+        at, kind = docs.columns.index("n_chars"), docs.schema["n_chars"].dataType
+        columns[at] = F.when(F.col("dropped_lines") > 0, F.length("text").cast(kind)).otherwise(columns[at]).alias("n_chars")
+    return cleaned.select(*columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
