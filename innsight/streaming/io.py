@@ -60,6 +60,12 @@ def read_all_batches(spark: SparkSession, out_dir: str, schema: T.StructType) ->
     )
 
 
+def latest_batch(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The rows of the last committed batch, for outputs that each batch writes whole; None before the first."""
+    dirs = list_committed(spark, out_dir)
+    return spark.read.parquet(max(dirs)) if dirs else None
+
+
 def latest_by_key(spark: SparkSession, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The most recent row per key across update-mode batches."""
     rows = read_all_batches(spark, out_dir, schema)

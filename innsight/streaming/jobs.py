@@ -19,7 +19,7 @@ from innsight.functions.stays import month_starts, nights_in_range
 from innsight.operators import availability, intake, occupancy, revenue, search
 from innsight.schemas import RESERVATION_COLUMNS, ROOM_COLUMNS
 from innsight.sources.sinks import append_batch
-from innsight.streaming.io import batch_writer, latest_by_key, read_all_batches, run_until_caught_up, table_stream
+from innsight.streaming.io import batch_writer, latest_batch, latest_by_key, read_all_batches, run_until_caught_up, table_stream
 
 FLAGGED = T.StructType([*schemas.RESERVATIONS.fields, T.StructField("problem", T.StringType())])
 
@@ -119,22 +119,16 @@ def run_request_counts_hourly(spark: SparkSession, source: str, out: str, max_fi
     return latest_by_key(spark, f"{out}/updates", schema, ["window_start"])
 
 
-ROOM_STATE = T.StructType(
-    [T.StructField("room_code", T.StringType()), T.StructField("occupied_days", T.LongType()),
-     T.StructField("any_occ", T.LongType()), T.StructField("next_in", T.DateType()),
-     T.StructField("last_out", T.DateType()), T.StructField("last_in", T.DateType())]
-)
-
-
 def run_room_overview(
     spark: SparkSession, source: str, rooms: DataFrame, out: str,
     as_of: dt.date = occupancy.AS_OF, window_days: int = occupancy.WINDOW_DAYS, max_files: int | None = None,
 ) -> DataFrame:
     """Keep the room overview current as reservation rows stream in.
 
-    Codes are de-duplicated across the whole stream, per-room totals are a
-    stateful update-mode aggregation, and after each batch the overview is
-    republished from the latest totals.  Returns the last published overview.
+    Codes are de-duplicated across the whole stream.  The checkpointed state
+    holds one row of totals per room; each batch publishes the overview from
+    these totals alone, so its cost follows the rooms and the new rows, not
+    the batches before it.  Returns the last published overview.
     """
     lo = as_of - dt.timedelta(days=window_days)
     stays = (
@@ -154,14 +148,12 @@ def run_room_overview(
         F.max(F.when(done, F.col("check_in"))).alias("last_in"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{out}/room_state", f"{batch_id:012d}", skip_empty=False)
-        state = latest_by_key(spark, f"{out}/room_state", ROOM_STATE, ["room_code"])
-        append_batch(_overview(rooms, state, as_of, window_days), f"{out}/overview", f"{batch_id:012d}", skip_empty=False)
-
-    run_until_caught_up(totals, f"{out}/_checkpoint", publish, output_mode="update")
-    state = latest_by_key(spark, f"{out}/room_state", ROOM_STATE, ["room_code"])
-    return _overview(rooms, state, as_of, window_days)
+    publish = batch_writer(f"{out}/overview", lambda state: _overview(rooms, state, as_of, window_days))
+    run_until_caught_up(totals, f"{out}/_checkpoint", publish, output_mode="complete")
+    published = latest_batch(spark, f"{out}/overview")
+    if published is None:
+        published = _overview(rooms, spark.createDataFrame([], totals.schema), as_of, window_days)
+    return published.orderBy(F.desc("popularity_score"), "room_code")
 
 
 def _overview(rooms: DataFrame, state: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
@@ -174,7 +166,6 @@ def _overview(rooms: DataFrame, state: DataFrame, as_of: dt.date, window_days: i
             F.coalesce("next_in", F.lit(as_of)).alias("next_available_checkin"),
             F.coalesce(F.datediff("last_out", "last_in"), F.lit(0)).alias("recent_stay_length"),
         )
-        .orderBy(F.desc("popularity_score"), "room_code")
     )
 
 
