@@ -109,20 +109,20 @@ class BigramModel:
     word_discounts: np.ndarray
     spare: float
 
-    def _find(self, keys: np.ndarray, by: np.ndarray, name: str, fields: tuple[str, ...]) -> list[np.ndarray]:
-        """Values stored for each key (0 if none); ``by`` is the sorted hash that sets each key's part."""
+    def _find(self, keys: np.ndarray, by: np.ndarray, file: str, name: str, fields: tuple[str, ...]) -> list[np.ndarray]:
+        """Values stored for each key of ``name`` (0 if none); ``by`` is the sorted hash that sets each key's part."""
         out = [np.zeros(len(keys)) for _ in fields]
         parts = part_of(by, self.parts)
         at = np.append(_runs(parts), len(keys))
         for a, b in zip(at[:-1], at[1:], strict=True):
-            where = f"{int(parts[a])}/{name}"
-            stored = self.shelf.get(where)
+            arrays = self.shelf.get(f"{file}/{int(parts[a])}")
+            stored = arrays[name]
             if not len(stored):
                 continue
             place = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
             hit = stored[place] == keys[a:b]
             for values, field in zip(out, fields, strict=True):
-                values[a:b][hit] = self.shelf.get(f"{where}-{field}")[place[hit]] if field else 1
+                values[a:b][hit] = arrays[field][place[hit]] if field else 1
         return out
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -138,8 +138,8 @@ class BigramModel:
         vocabulary = token[order][at]
         number = np.empty(len(token), np.int64)
         number[order] = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(token))))
-        count, ones, twos, more = self._find(vocabulary, vocabulary, "contexts", ("count", "ones", "twos", "more"))
-        (spread,) = self._find(vocabulary, vocabulary, "words", ("spread",))
+        count, ones, twos, more = self._find(vocabulary, vocabulary, "pairs", "contexts", ("count", "ones", "twos", "more"))
+        (spread,) = self._find(vocabulary, vocabulary, "words", "words", ("spread",))
         count[vocabulary == END] = self.texts  # each text ends once, and nothing follows
         base = np.log10((count + 1) / (self.total + self.vocabulary + 1))
         lower = (spread - self.word_discounts[np.minimum(spread, 3).astype(int)]) / self.pairs
@@ -147,7 +147,7 @@ class BigramModel:
 
         d = self.discounts
         start_count, *start = (float(x[0]) for x in self._find(
-            np.array([START]), np.array([START]), "contexts", ("count", "ones", "twos", "more")))
+            np.array([START]), np.array([START]), "pairs", "contexts", ("count", "ones", "twos", "more")))
         before = np.append(-1, number[:-1])
         first = context == START
         seen = np.where(first, start_count, count[before])
@@ -157,8 +157,8 @@ class BigramModel:
         parts = part_of(context[order], self.parts)
         order = order[np.lexsort((keys, parts))]
         keys, by = pair(context[order], token[order]), context[order]
-        (single,) = self._find(keys, by, "once", ("",))
-        (several,) = self._find(keys, by, "pairs", ("count",))
+        (single,) = self._find(keys, by, "pairs", "once", ("",))
+        (several,) = self._find(keys, by, "pairs", "several", ("times",))
         pairs = np.empty(len(order))
         pairs[order] = single + several
         kept = pairs - d[np.minimum(pairs, 3).astype(int)]
@@ -217,13 +217,11 @@ def count_bigrams(docs: DataFrame, text: str = "text") -> BigramModel:
         keys = pair(context, token)
         order = np.argsort(keys)
         once = count[order] == 1
-        shelf.put(f"{part}/once", keys[order][once])
-        shelf.put(f"{part}/pairs", keys[order][~once])
-        shelf.put(f"{part}/pairs-count", count[order][~once].astype(np.uint32))
         at = _runs(context)
-        shelf.put(f"{part}/contexts", context[at])
-        for name, values in (("count", count), ("ones", count == 1), ("twos", count == 2), ("more", count > 2)):
-            shelf.put(f"{part}/contexts-{name}", np.add.reduceat(values, at, dtype=np.int64))
+        sums = {name: np.add.reduceat(values, at, dtype=np.int64) if len(at) else np.zeros(0, np.int64) for name, values in (
+            ("count", count), ("ones", count == 1), ("twos", count == 2), ("more", count > 2))}
+        shelf.put(f"pairs/{part}", once=keys[order][once], several=keys[order][~once],
+                  times=count[order][~once].astype(np.uint32), contexts=context[at], **sums)
         texts = int(count[context == START].sum())
         stats = [texts, int(count.sum()), len(at) - int(texts > 0), len(count), *_levels(count)]
         words, spread = _summed(token, np.ones(len(token), np.uint32))
@@ -238,8 +236,7 @@ def count_bigrams(docs: DataFrame, text: str = "text") -> BigramModel:
     def store_words(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         words, spread = _summed(_read(table, "words", np.uint64), _read(table, "spread", np.uint32).astype(np.int64))
-        shelf.put(f"{part}/words", words)
-        shelf.put(f"{part}/words-spread", spread.astype(np.uint32))
+        shelf.put(f"words/{part}", words=words, spread=spread.astype(np.uint32))
         stats = np.sum(table.column("stats").to_pylist(), axis=0).tolist()
         return pa.table({"stats": pa.array([[*stats, *_levels(spread), int((spread > 2).sum())]], pa.list_(pa.int64()))})
 

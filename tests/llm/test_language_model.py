@@ -1,11 +1,15 @@
 import math
+import resource
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from innsight.llm.jobs import language_model_scores
 from innsight.llm.language_model import _discounts, score_texts
+from innsight.llm.shelf import Shelf
 from tests.llm.conftest import docs_of, prose, words
 
 
@@ -79,3 +83,16 @@ def test_word_order_matters(spark):
     docs = docs_of(spark, [text] * 4 + [" ".join(reversed(text.split()))])
     score = {r.doc_id: r.score for r in score_texts(docs, docs.doc_id < 4).collect()}
     assert score[0] > score[4] / 2
+
+
+def test_more_groups_of_arrays_than_files_may_be_open():
+    shelf = Shelf(tempfile.mkdtemp(prefix="innsight-shelf-"))
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    for n in range(1500):
+        shelf.put(f"group/{n}", keys=np.arange(n, dtype=np.uint64), counts=np.array([n], np.uint32))
+    resource.setrlimit(resource.RLIMIT_NOFILE, (min(1024, limits[1]), limits[1]))
+    try:
+        groups = [shelf.get(f"group/{n}") for n in range(1500)]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert all(len(g["keys"]) == n == g["counts"][0] and g["keys"].sum() == n * (n - 1) // 2 for n, g in enumerate(groups))
