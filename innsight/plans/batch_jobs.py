@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight import schemas
-from innsight.operators import availability, bookings, cancellations, occupancy, repair, revenue
+from innsight.operators import availability, bookings, cancellations, occupancy, pricing, repair, revenue, sharing
 from innsight.schemas import RESERVATION_COLUMNS
 from innsight.session import work_dir
 from innsight.sources.sinks import append_batch, committed, delivery_id, qualified, read_batches, write_once
@@ -181,6 +181,39 @@ def double_booking_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves
 
 
+def nightly_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn whole-stay amounts stored as nightly rates into nightly rates.
+
+    Under the folder's store, in ``nightly_rates/<delivery>``: ``repaired``
+    holds every reservation once with its mended rate, ``revenue_report`` the
+    revenue that follows from them.  The delivered table stays as it is.
+    Returns the repaired reservations.
+    """
+    folder = f"{store_dir(spark, data_dir)}/nightly_rates/{delivery(spark, data_dir, 'rooms', 'reservations')}"
+    if not committed(spark, f"{folder}/repaired"):
+        t = Tables(spark, data_dir)
+        write_once(pricing.nightly_rates(t.reservations, t.rooms), f"{folder}/repaired")
+    repaired = _read(spark, f"{folder}/repaired")
+    write_once(revenue.revenue_report(repaired, REPORT_YEAR), f"{folder}/revenue_report")
+    return repaired
+
+
+def shareable_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish stays in groups too large to pick out a guest.
+
+    Under the folder's store, in ``shareable_stays/<delivery>``: ``groups``
+    for outside readers, and ``left_out`` with the number of stays in none.
+    Returns the groups.
+    """
+    folder = f"{store_dir(spark, data_dir)}/shareable_stays/{delivery(spark, data_dir, 'rooms', 'reservations')}"
+    if not (committed(spark, f"{folder}/groups") and committed(spark, f"{folder}/left_out")):
+        t = Tables(spark, data_dir)
+        groups, left_out = sharing.shareable_stays(t.reservations, t.rooms)
+        write_once(groups, f"{folder}/groups")
+        write_once(left_out, f"{folder}/left_out")
+    return _read(spark, f"{folder}/groups")
+
+
 # The same results stated in DuckDB SQL for the nightly close: cancellations first,
 # then offers and bookings against what remains, codes after every earlier one.
 

@@ -47,6 +47,11 @@ def stay_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.stay_list_prices(t.reservations, t.rooms)
 
 
+def stay_quotes_for_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate card for 2 to 11 August 2024."""
+    return pricing.rate_card(Tables(spark, data_dir).rooms, "2024-08-02", "2024-08-11")
+
+
 def offer_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offered room priced for its request's dates."""
     t = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.operators import occupancy
+from innsight.operators import occupancy, room_kinds
 from innsight.sources.tables import Tables
 
 REPORT_DAY = dt.date(2024, 6, 1)
@@ -76,3 +76,9 @@ def recent_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of the latest finished stay per room (maxima taken independently)."""
     t = Tables(spark, data_dir)
     return occupancy.recent_stay_length(t.rooms, t.reservations, REPORT_DAY)
+
+
+def room_overview_by_decor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity, occupancy and 2024 revenue per decor and bed type."""
+    t = Tables(spark, data_dir)
+    return room_kinds.room_overview_by_decor(t.rooms, t.reservations)
