@@ -32,7 +32,8 @@ def occupancy_forecast(
     The estimate is the room's average occupancy in the same calendar month
     of the ``history_years`` before ``as_of``, shrunk towards the all-room
     average of that month (weight 1/2), and scaled by the room's growth:
-    occupancy of the last 12 months over the 12 before (kept within 0.5-2).
+    occupancy of the last 12 months over the 12 before.  All rooms' average
+    is added to both sides, so a room with little history grows as all do.
     The forecast is the larger of that estimate and what is already booked.
     Columns: room_code, month_start, on_books, forecast.
     """
@@ -45,14 +46,13 @@ def occupancy_forecast(
     all_rooms = past.groupBy(F.month("month_start").alias("m")).agg(F.avg("occupancy").alias("all_season"))
     year_ago = _add_months(start, -12)
     two_years = _add_months(start, -24)
-    growth = past.groupBy("room_code").agg(
-        F.avg(F.when(F.col("month_start") >= F.lit(year_ago), F.col("occupancy"))).alias("recent"),
-        F.avg(F.when((F.col("month_start") >= F.lit(two_years)) & (F.col("month_start") < F.lit(year_ago)), F.col("occupancy"))).alias("older"),
-    ).select(
+    recent = F.avg(F.when(F.col("month_start") >= F.lit(year_ago), F.col("occupancy")))
+    older = F.avg(F.when(F.col("month_start").between(F.lit(two_years), F.date_sub(F.lit(year_ago), 1)), F.col("occupancy")))
+    all_recent, all_older = past.agg(recent.alias("v")).scalar(), past.agg(older.alias("v")).scalar()
+    growth = past.groupBy("room_code").agg(recent.alias("recent"), older.alias("older")).select(
         "room_code",
-        F.coalesce(
-            F.least(F.greatest(F.col("recent") / F.col("older"), F.lit(0.5)), F.lit(2.0)), F.lit(1.0)
-        ).alias("growth"),
+        F.coalesce(F.try_divide(F.coalesce("recent", F.lit(0.0)) + all_recent, F.coalesce("older", F.lit(0.0)) + all_older),
+                   F.lit(1.0)).alias("growth"),
     )
     coming = monthly.where(F.col("month_start") >= F.lit(start)).withColumn("m", F.month("month_start"))
     est = (
@@ -93,9 +93,11 @@ def demand_forecast_by_night(
     """Per coming night: room-nights booked, asked for in open requests, and forecast.
 
     History gives, for each coming night, the room-nights sold on the same
-    weekday 52, 104 and 156 weeks earlier; their mean, scaled by the growth
-    of the last 364 nights over the 364 before, is the seasonal demand.  The
-    forecast is the larger of that and booked plus requested room-nights.
+    weekday 52, 104 and 156 weeks earlier and in the weeks next to these.
+    Each is scaled by how much more a night of the last 52 weeks sold than one
+    of its own year; their mean is the seasonal demand.  Nights before
+    the first sale don't count.  The forecast is the larger of the seasonal demand and
+    booked plus requested room-nights.
     Columns: night, booked_room_nights, requested_room_nights, forecast_room_nights.
     """
     last = as_of + dt.timedelta(days=horizon_days - 1)
@@ -103,17 +105,19 @@ def demand_forecast_by_night(
     sold = nightly_room_nights(reservations, hist_first, last)
     spark = reservations.sparkSession
     grid = spark.range(1).select(F.explode(F.sequence(F.lit(as_of), F.lit(last))).alias("night"))
-    lags = grid.select("night", F.explode(F.array(*[F.lit(364 * k) for k in range(1, history_years + 1)])).alias("lag"))
-    lagged = lags.withColumn("past", F.date_sub("night", F.col("lag").cast("int"))).join(
-        sold.withColumnRenamed("night", "past"), "past", "left"
+    lags = [364 * year + week for year in range(1, history_years + 1) for week in (-7, 0, 7)]
+    years_back = F.ceil(F.datediff(F.lit(as_of), "past") / 364)
+    past_sold = sold.where(F.col("night") < F.lit(as_of)).withColumnRenamed("night", "past")
+    levels = past_sold.groupBy(years_back.alias("years")).agg(F.avg("sold").alias("level"))
+    latest = levels.agg(F.min_by("level", "years").alias("v")).scalar()
+    opened = past_sold.agg(F.min("past").alias("v")).scalar()
+    lagged = (
+        grid.select("night", F.explode(F.array(*map(F.lit, lags))).alias("lag"))
+        .withColumn("past", F.date_sub("night", F.col("lag")))
+        .where((F.col("past") < F.lit(as_of)) & (F.col("past") >= opened))
+        .join(past_sold, "past", "left").withColumn("years", years_back).join(levels, "years")
     )
-    seasonal = lagged.groupBy("night").agg(F.avg(F.coalesce("sold", F.lit(0))).alias("seasonal"))
-    recent_lo, older_lo = as_of - dt.timedelta(days=364), as_of - dt.timedelta(days=728)
-    g = sold.agg(
-        F.sum(F.when((F.col("night") >= F.lit(recent_lo)) & (F.col("night") < F.lit(as_of)), F.col("sold"))).alias("recent"),
-        F.sum(F.when((F.col("night") >= F.lit(older_lo)) & (F.col("night") < F.lit(recent_lo)), F.col("sold"))).alias("older"),
-    ).select(F.coalesce(F.least(F.greatest(F.col("recent") / F.col("older"), F.lit(0.5)), F.lit(2.0)), F.lit(1.0)).alias("growth"))
-    growth = g.scalar()
+    seasonal = lagged.groupBy("night").agg(F.avg(F.coalesce("sold", F.lit(0)) * latest / F.col("level")).alias("seasonal"))
     asked = (
         requests.where(F.col("begin_date").isNotNull() & F.col("end_date").isNotNull())
         .select(F.explode(night_dates("begin_date", "end_date")).alias("night"))
@@ -130,7 +134,7 @@ def demand_forecast_by_night(
             F.coalesce("requested", F.lit(0)).cast("long").alias("requested_room_nights"),
             F.greatest(
                 (F.coalesce("sold", F.lit(0)) + F.coalesce("requested", F.lit(0))).cast("double"),
-                F.coalesce("seasonal", F.lit(0.0)) * growth,
+                F.coalesce("seasonal", F.lit(0.0)),
             ).alias("forecast_room_nights"),
         )
     )

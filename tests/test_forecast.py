@@ -16,7 +16,7 @@ def _tables(spark, d):
     return (load_table(spark, d, n) for n in ("rooms", "reservations", "requests", "cancellations"))
 
 
-def test_occupancy_forecast_beats_naive_on_held_out_months(spark, sf_small):
+def test_occupancy_forecast_beats_last_year_on_held_out_months(spark, sf_small):
     rooms, res, _, _ = _tables(spark, sf_small)
     cut = dt.date(2023, 6, 1)
     history = res.where(F.col("check_in") < F.lit(cut))
@@ -25,12 +25,14 @@ def test_occupancy_forecast_beats_naive_on_held_out_months(spark, sf_small):
     joined = fc.join(actual, ["room_code", "month_start"]).collect()
     assert len(joined) == rooms.count() * 6
     mae = sum(abs(r["forecast"] - r["occupancy"]) for r in joined) / len(joined)
-    mae_zero = sum(abs(r["occupancy"]) for r in joined) / len(joined)
-    assert mae < mae_zero
+    year_before = occupancy_by_month(rooms, res, dt.date(2022, 6, 1), dt.date(2022, 11, 1)).collect()
+    before = {(r["room_code"], r["month_start"].month): r["occupancy"] for r in year_before}
+    mae_last_year = sum(abs(before[r["room_code"], r["month_start"].month] - r["occupancy"]) for r in joined) / len(joined)
+    assert mae < mae_last_year
     assert all(0.0 <= r["forecast"] <= 1.0 for r in joined)
 
 
-def test_demand_forecast_beats_zero_on_held_out_nights(spark, sf_small):
+def test_demand_forecast_beats_last_year_on_held_out_nights(spark, sf_small):
     _, res, req, _ = _tables(spark, sf_small)
     cut = dt.date(2023, 6, 1)
     fc = forecast.demand_forecast_by_night(req.limit(0), res.where(F.col("check_in") < F.lit(cut)), cut, 60)
@@ -38,7 +40,19 @@ def test_demand_forecast_beats_zero_on_held_out_nights(spark, sf_small):
     rows = fc.join(actual, "night", "left").fillna(0, ["sold"]).collect()
     assert len(rows) == 60
     err = sum(abs(r["forecast_room_nights"] - r["sold"]) for r in rows)
-    assert err < sum(r["sold"] for r in rows)
+    lag = dt.timedelta(days=364)
+    before = {r["night"]: r["sold"] for r in forecast.nightly_room_nights(res, cut - lag, cut + dt.timedelta(days=59) - lag).collect()}
+    assert err < sum(abs(before.get(r["night"] - lag, 0) - r["sold"]) for r in rows)
+
+
+def test_past_years_are_scaled_without_bounds(spark):
+    # made-up stays: one room-night a night in the first year, then ten
+    nights = [(dt.date(2022, 1, 3) + dt.timedelta(days=n), 1 if n < 364 else 10) for n in range(728)]
+    rows = [(100 * i + k, "R", d, d + dt.timedelta(days=1)) for i, (d, sold) in enumerate(nights) for k in range(sold)]
+    stays = spark.createDataFrame(rows, "code long, room_code string, check_in date, check_out date")
+    none = spark.createDataFrame([], "begin_date date, end_date date")
+    rows = forecast.demand_forecast_by_night(none, stays, dt.date(2022, 1, 3) + dt.timedelta(days=728), 7, 2).collect()
+    assert {round(r["forecast_room_nights"], 2) for r in rows} == {10}
 
 
 def test_cancellation_risk_is_calibrated_on_held_out_codes(spark, odd_dir):
