@@ -2,6 +2,7 @@ import pytest
 
 from innsight.operators import availability, cancellations, free_time, pricing, search
 from innsight.plans import matching_jobs as jobs
+from innsight.sources.tables import Tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -31,3 +32,15 @@ CASES = [
 def test_matches_duckdb_sql(spark, sf_small, odd_dir, job, sql):
     for d in (sf_small, odd_dir):
         assert_same(job(spark, d), d, sql)
+
+
+def test_offers_are_numbered_across_blocks_of_rooms(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(availability, "ROOMS_PER_BLOCK", 3)
+    assert_same(jobs.room_offers(spark, sf_small), sf_small, availability.ROOM_OFFERS_SQL)
+
+
+def test_free_rooms_are_kept_as_lists_not_pairs(spark, sf_small):
+    t = Tables(spark, sf_small)
+    free = availability.free_matches(t.requests, availability.ranked_rooms(t.rooms), t.reservations)
+    rooms = availability.available_rooms(t.requests, t.rooms, t.reservations)
+    assert free.count() == rooms.select("request_id").distinct().count() < rooms.count()
