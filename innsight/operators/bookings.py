@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from innsight.functions.pricing import stay_price
 from innsight.functions.ranking import dense_row_numbers
 from innsight.functions.stays import bucket_of, blocks, first_shared_bucket, span_high, span_low
+from innsight.session import ensure_checkpoint_dir
 
 CONFIRMATION_COLUMNS = [
     "request_id", "code", "room_code", "check_in", "check_out", "rate", "last_name", "first_name",
@@ -45,7 +46,9 @@ def book_reservations(reservations: DataFrame, requests: DataFrame, offers: Data
     ).join(req, "request_id")
     priced = booked.withColumn("rate", stay_price("base_price", "check_in", "check_out").cast("decimal(12,2)"))
     top = reservations.select(F.max("code")).scalar()
-    numbered = dense_row_numbers(priced, ["request_id"], name="_n")
+    # numbering reads its input twice, and offers are many more than bookings
+    ensure_checkpoint_dir(requests.sparkSession)
+    numbered = dense_row_numbers(priced.checkpoint(eager=True), ["request_id"], name="_n")
     return numbered.select(
         "request_id",
         (F.coalesce(top, F.lit(0)) + F.col("_n")).cast("long").alias("code"),
