@@ -91,8 +91,8 @@ def batch_double_bookings(bookings: DataFrame) -> DataFrame:
 def booking_funnel(requests: DataFrame, offers: DataFrame, choices: DataFrame, bookings: DataFrame) -> DataFrame:
     """How far each request got: offer kind, number of offers, and outcome."""
     per_req = offers.groupBy("request_id").agg(
-        F.first("match_kind").alias("kind"), F.count(F.lit(1)).cast("int").alias("n")
-    )
+        F.max(F.col("match_kind") == "exact").alias("exact"), F.count(F.lit(1)).cast("int").alias("n")
+    ).withColumn("kind", F.when(F.col("exact"), "exact").otherwise("alternative"))
     booked = bookings.select("request_id").distinct().withColumn("_booked", F.lit(True))
     picks = choices.select("request_id", "option_no").withColumn("_chose", F.lit(True))
     joined = (

@@ -10,6 +10,15 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_booking_funnel_does_not_sort_offers(spark):
+    t = frames(spark)
+    offers = spark.createDataFrame([(1, 1, "exact"), (1, 2, "exact"), (2, 1, "alternative")], "request_id long, option_no int, match_kind string")
+    funnel = bookings.booking_funnel(t["requests"], offers, t["choices"], t["requests"].where("request_id = 1"))
+    got = {r["request_id"]: (r["offer_kind"], r["offers"], r["outcome"]) for r in funnel.collect()}
+    assert got[1] == ("exact", 2, "booked") and got[2] == ("alternative", 1, "declined") and got[4] == ("none", 0, "no_choice")
+    assert "SortAggregate" not in _plan(funnel)
+
+
 def test_booking_reads_offers_once(spark):
     t = frames(spark)
     read = spark.sparkContext.accumulator(0)
