@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from innsight.operators import bookings
+from innsight.operators import bookings, pricing
 from tests.fixture import frames
 
 
@@ -10,6 +10,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cheapest_offer_does_not_sort_offers(spark):
+    rows = [(1, 1, "A", "exact", "20.00"), (1, 2, "B", "exact", "10.00"), (1, 3, "C", "exact", "10.00"), (2, 1, "A", "exact", None)]
+    quotes = spark.createDataFrame(rows, "request_id long, option_no int, room_code string, match_kind string, cost string")
+    best = pricing.cheapest_offer(quotes.select("*", F.col("cost").cast("decimal(14,2)").alias("total_cost")).drop("cost"))
+    assert [(r["request_id"], r["room_code"]) for r in best.collect()] == [(1, "B")]
+    assert "SortAggregate" not in _plan(best)
+
+
 def test_booking_funnel_does_not_sort_offers(spark):
     t = frames(spark)
     offers = spark.createDataFrame([(1, 1, "exact"), (1, 2, "exact"), (2, 1, "alternative")], "request_id long, option_no int, match_kind string")
