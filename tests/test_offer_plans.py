@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from innsight.operators import bookings, pricing
+from innsight.operators import bookings, pricing, search
 from tests.fixture import frames
 
 
@@ -42,3 +42,12 @@ def test_booking_reads_offers_once(spark):
     booked = bookings.book_reservations(t["reservations"], F.broadcast(t["requests"]), offers, F.broadcast(t["choices"]))
     assert [r["code"] for r in booked.collect()] == [112]
     assert read.value == 1
+
+
+def test_search_drops_copies_before_the_join(spark):
+    t = frames(spark)
+    twice = t["reservations"].unionByName(t["reservations"])
+    found = search.search_reservations(t["searches"], twice, t["rooms"])
+    assert sorted((r["search_id"], r["code"]) for r in found.collect()) == [(1, 105), (2, 103), (5, 104)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
