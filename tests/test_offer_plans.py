@@ -51,3 +51,19 @@ def test_search_drops_copies_before_the_join(spark):
     assert sorted((r["search_id"], r["code"]) for r in found.collect()) == [(1, 105), (2, 103), (5, 104)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_search_takes_patterns_apart_before_the_join(spark):
+    t = frames(spark)
+    found = search.search_reservations(t["searches"], t["reservations"], t["rooms"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "regexp_replace" in plan and not any("regexp_replace" in line for line in joins)
+
+
+def test_search_leaves_out_stays_without_a_name(spark):
+    t = frames(spark)
+    nameless = t["reservations"].withColumn("first_name", F.lit(None).cast("string"))
+    asked = t["searches"].withColumn("first_pat", F.lit("%"))
+    assert search.search_reservations(asked, nameless, t["rooms"]).isEmpty()
+    assert not search.search_reservations(asked, t["reservations"], t["rooms"]).isEmpty()
