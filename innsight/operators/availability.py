@@ -236,8 +236,17 @@ def free_matches(requests: DataFrame, ranked: DataFrame, reservations: DataFrame
     return free.join(broadcast_if_small(wishes, MAX_BROADCAST_REQUESTS), WISH).select("request_id", "earlier", "free")
 
 
-def _numbered(free: DataFrame, ranked: DataFrame) -> DataFrame:
-    each = free.select("request_id", "earlier", F.posexplode("free").alias("at", "room_rank"))
+def numbered_rooms(free: DataFrame, ranked: DataFrame, picks: DataFrame | None = None) -> DataFrame:
+    """The rooms on the lists of :func:`free_matches`, numbered per request.
+
+    With ``picks`` (distinct request_id, option_no) only these are looked up in the lists.
+    """
+    if picks is None:
+        each = free.select("request_id", "earlier", F.posexplode("free").alias("at", "room_rank"))
+    else:
+        at = (F.col("option_no") - F.col("earlier") - 1).cast("int")
+        each = free.join(picks, "request_id").where((at >= 0) & (at < F.size("free"))).select(
+            "request_id", "earlier", at.alias("at"), F.get("free", at).alias("room_rank"))
     return each.join(broadcast_if_small(ranked, MAX_BROADCAST_ROOMS), "room_rank").select(
         "request_id", (F.col("earlier") + F.col("at") + 1).cast("int").alias("option_no"), *ROOM_COLUMNS)
 
@@ -250,7 +259,7 @@ def available_rooms(requests: DataFrame, rooms: DataFrame, reservations: DataFra
     Columns: request_id, option_no, then the seven room columns.
     """
     ranked = ranked_rooms(rooms)
-    return _numbered(free_matches(requests, ranked, reservations), ranked)
+    return numbered_rooms(free_matches(requests, ranked, reservations), ranked)
 
 
 def alternative_rooms(requests: DataFrame, rooms: DataFrame, k: int = ALTERNATIVES) -> DataFrame:
@@ -285,22 +294,28 @@ def alternative_rooms(requests: DataFrame, rooms: DataFrame, k: int = ALTERNATIV
     )
 
 
-def room_offers(requests: DataFrame, rooms: DataFrame, reservations: DataFrame, k: int = ALTERNATIVES) -> DataFrame:
+def room_offers(
+    requests: DataFrame, rooms: DataFrame, reservations: DataFrame, k: int = ALTERNATIVES, choices: DataFrame | None = None
+) -> DataFrame:
     """Each request's offer list: free matching rooms, else its alternatives.
 
     ``match_kind`` tells which.  Requests failing the capacity check get no
-    rows; requests without dates get alternatives.
+    rows; requests without dates get alternatives.  With ``choices``
+    (request_id, option_no) only the chosen offers are returned, and the others
+    are never written out.
     """
+    picks = None if choices is None else choices.select("request_id", "option_no").dropna().distinct()
     ranked = ranked_rooms(rooms)
     free = free_matches(requests, ranked, reservations)
-    exact = _numbered(free, ranked).withColumn("match_kind", F.lit("exact"))
+    exact = numbered_rooms(free, ranked, picks).withColumn("match_kind", F.lit("exact"))
     others = requests.join(free.select("request_id").distinct(), "request_id", "left_anti")
     alt = alternative_rooms(others, ranked, k).withColumn("match_kind", F.lit("alternative"))
+    if picks is not None:
+        alt = alt.join(picks, ["request_id", "option_no"], "left_semi")
     cols = ["request_id", "option_no", "match_kind", *ROOM_COLUMNS]
     return exact.select(*cols).unionByName(alt.select(*cols))
 
 
-
 def occupied_alternatives(offers: DataFrame, requests: DataFrame, reservations: DataFrame) -> DataFrame:
     """Alternative offers whose room is already taken for the requested dates.
 

@@ -92,7 +92,7 @@ def search_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def planned_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a booking batch over the folder's choices would add (not written)."""
     t = Tables(spark, data_dir)
-    offers = availability.room_offers(t.requests, t.rooms, t.reservations)
+    offers = availability.room_offers(t.requests, t.rooms, t.reservations, choices=t.choices)
     return bookings.book_reservations(t.reservations, t.requests, offers, t.choices)
 
 

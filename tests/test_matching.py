@@ -44,3 +44,17 @@ def test_free_rooms_are_kept_as_lists_not_pairs(spark, sf_small):
     free = availability.free_matches(t.requests, availability.ranked_rooms(t.rooms), t.reservations)
     rooms = availability.available_rooms(t.requests, t.rooms, t.reservations)
     assert free.count() == rooms.select("request_id").distinct().count() < rooms.count()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_chosen_offers_are_looked_up_not_written_out(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(availability, "ROOMS_PER_BLOCK", 3)
+    t = Tables(spark, sf_small)
+    every = availability.room_offers(t.requests, t.rooms, t.reservations)
+    chosen = availability.room_offers(t.requests, t.rooms, t.reservations, choices=t.choices)
+    wanted = every.join(t.choices, ["request_id", "option_no"], "left_semi").select(*chosen.columns)
+    assert sorted(map(str, chosen.collect())) == sorted(map(str, wanted.collect())) != []
+    assert "posexplode" in _plan(every) and "posexplode" not in _plan(chosen)
