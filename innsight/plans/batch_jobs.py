@@ -74,7 +74,7 @@ def run_booking_batch(spark: SparkSession, data_dir: str, batch_id: str | None =
     if not committed(spark, path):
         t = Tables(spark, data_dir)
         before = reservations_table(spark, data_dir, exclude_batch=batch_id)
-        offers = availability.room_offers(t.requests, t.rooms, before)
+        offers = availability.room_offers(t.requests, t.rooms, before, choices=t.choices)
         new_rows = bookings.book_reservations(before, t.requests, offers, t.choices)
         booked = read_batches(spark, folder, new_rows.schema).select("request_id")
         if not booked.isEmpty():
@@ -143,7 +143,7 @@ def run_nightly_close(spark: SparkSession, data_dir: str, run_id: str | None = N
 
     confirm_path = f"{base}/booking_confirmations"
     if not committed(spark, confirm_path):
-        offers = availability.room_offers(t.requests, t.rooms, remaining)
+        offers = availability.room_offers(t.requests, t.rooms, remaining, choices=t.choices)
         new_rows = bookings.book_reservations(original, t.requests, offers, t.choices)
         write_once(new_rows, confirm_path)
     added = _read(spark, confirm_path).select(*RESERVATION_COLUMNS)
