@@ -332,9 +332,13 @@ def occupied_alternatives(offers: DataFrame, requests: DataFrame, reservations:
     )
 
 
-def unmet_demand_by_night(requests: DataFrame, exact: DataFrame) -> DataFrame:
-    """Per requested night: requests wanting it, those without an exact free room, guests asked for."""
-    served = exact.select("request_id").distinct().withColumn("_served", F.lit(True))
+def unmet_demand_by_night(requests: DataFrame, free: DataFrame) -> DataFrame:
+    """Per requested night: requests wanting it, those without a row in ``free``, guests asked for.
+
+    ``free`` has the requests with an exact free room; their lists
+    (:func:`free_matches`) are enough, the rooms themselves aren't needed.
+    """
+    served = free.select("request_id").distinct().withColumn("_served", F.lit(True))
     wanted = requests.where(
         F.col("begin_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("begin_date") < F.col("end_date"))
     ).join(served, "request_id", "left")

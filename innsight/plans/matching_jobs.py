@@ -119,8 +119,8 @@ def occupied_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmet_demand_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, unmet requests and guests wanted per requested night."""
     t = Tables(spark, data_dir)
-    exact = availability.available_rooms(t.requests, t.rooms, t.reservations)
-    return availability.unmet_demand_by_night(t.requests, exact)
+    free = availability.free_matches(t.requests, availability.ranked_rooms(t.rooms), t.reservations)
+    return availability.unmet_demand_by_night(t.requests, free)
 
 
 def first_come_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

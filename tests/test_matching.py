@@ -58,3 +58,7 @@ def test_chosen_offers_are_looked_up_not_written_out(spark, sf_small, monkeypatc
     wanted = every.join(t.choices, ["request_id", "option_no"], "left_semi").select(*chosen.columns)
     assert sorted(map(str, chosen.collect())) == sorted(map(str, wanted.collect())) != []
     assert "posexplode" in _plan(every) and "posexplode" not in _plan(chosen)
+
+
+def test_unmet_demand_needs_no_rooms(spark, sf_small):
+    assert "posexplode" not in _plan(jobs.unmet_demand_by_night(spark, sf_small))
