@@ -1,6 +1,6 @@
 import pytest
 
-from innsight.operators import availability, cancellations, free_time, pricing, search
+from innsight.operators import allocation, availability, cancellations, free_time, pricing, search
 from innsight.plans import matching_jobs as jobs
 from innsight.sources.tables import Tables
 from tests.oracle import assert_same
@@ -62,3 +62,14 @@ def test_chosen_offers_are_looked_up_not_written_out(spark, sf_small, monkeypatc
 
 def test_unmet_demand_needs_no_rooms(spark, sf_small):
     assert "posexplode" not in _plan(jobs.unmet_demand_by_night(spark, sf_small))
+
+
+def test_allocation_cuts_lists_before_writing_out_rooms(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(availability, "ROOMS_PER_BLOCK", 3)
+    t = Tables(spark, sf_small)
+    near = allocation.free_candidates(t.requests, t.rooms, t.reservations)
+    rooms = availability.available_rooms(t.requests, t.rooms, t.reservations)
+    wanted = rooms.join(allocation.overlapping_requests(t.requests), "request_id").where("option_no <= others + 1")
+    columns = ["request_id", "option_no", "room_code"]
+    assert sorted(near.select(*columns).collect()) == sorted(wanted.select(*columns).collect()) != []
+    assert "slice(free" in _plan(near)
