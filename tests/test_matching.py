@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 
 from innsight.operators import allocation, availability, cancellations, free_time, pricing, search
@@ -46,6 +49,36 @@ def test_free_rooms_are_kept_as_lists_not_pairs(spark, sf_small):
     assert free.count() == rooms.select("request_id").distinct().count() < rooms.count()
 
 
+def _blocks(i, o, b, e):
+    return i <= b < o or i < e <= o or (b <= i and o <= e)
+
+
+def test_free_rooms_are_saved_as_bits_and_right_for_any_dates(spark, monkeypatch):
+    monkeypatch.setattr(availability, "ROOMS_PER_BLOCK", 100)
+    rng, day = random.Random(5), dt.date(2024, 6, 1)
+    # rooms, stays and requests made up for this test, some with no nights or inverted dates
+    codes = [f"R{n:03d}" for n in range(150)]
+    dates = lambda: (lambda a: (day + dt.timedelta(a), day + dt.timedelta(a + rng.randint(-3, 5))))(rng.randint(0, 25))
+    stays = [(n, rng.choice(codes), *dates()) for n in range(400)]
+    asked = [(n, *dates(), 1, 0, rng.choice(["Any", rng.choice(codes)]), "any") for n in range(60)]
+    rooms = spark.createDataFrame(
+        [(c, c, 1, "King", 2, 80.0, "Plain") for c in codes],
+        "room_code string, room_name string, beds int, bed_type string, max_occ int, base_price double, decor string")
+    free = availability.free_matches(
+        spark.createDataFrame(asked, "request_id long, begin_date date, end_date date, adults int, kids int, room_pref string, bed_pref string"),
+        availability.ranked_rooms(rooms),
+        spark.createDataFrame(stays, "code long, room_code string, check_in date, check_out date"))
+    saved = [line for line in _plan(free).splitlines() if "LogicalRDD" in line]
+    assert any("bits#" in line for line in saved) and not any("free#" in line for line in saved)
+    got = {}
+    for row in sorted(free.collect(), key=lambda r: (r["request_id"], r["earlier"])):
+        assert row["earlier"] == len(got.setdefault(row["request_id"], []))
+        got[row["request_id"]] += [codes[r - 1] for r in row["free"]]
+    wanted = {q: [c for c in codes if pref in ("Any", c) and not any(r == c and _blocks(i, o, b, e) for _, r, i, o in stays)]
+              for q, b, e, _, _, pref, _ in asked}
+    assert got == {q: found for q, found in wanted.items() if found}
+
+
 def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
