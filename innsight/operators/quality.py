@@ -129,12 +129,11 @@ def stay_problem(check_in="check_in", check_out="check_out"):
 
 
 def invalid_stays(reservations: DataFrame) -> DataFrame:
-    """Reservations whose dates cannot describe a stay."""
-    return (
-        distinct_stays(reservations, "check_in", "check_out")
-        .withColumn("problem", stay_problem())
-        .where(F.col("problem").isNotNull())
-    )
+    """Reservations whose dates cannot describe a stay.
+
+    Copies have the same dates, so only the few rows with a problem are de-duplicated.
+    """
+    return distinct_stays(reservations.withColumn("problem", stay_problem()).where(F.col("problem").isNotNull()), "check_in", "check_out", "problem")
 
 
 def repeated_reservations(reservations: DataFrame) -> DataFrame:

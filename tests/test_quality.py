@@ -24,3 +24,12 @@ CASES = [
 def test_matches_duckdb_sql(spark, sf_small, odd_dir, job, sql):
     for d in (sf_small, odd_dir):
         assert_same(job(spark, d), d, sql)
+
+
+def test_invalid_stays_drops_copies_among_problems_only(spark):
+    rows = [(1, "2024-06-01", "2024-06-03"), (2, "2024-06-03", "2024-06-01"), (2, "2024-06-03", "2024-06-01"), (3, None, "2024-06-01")]
+    stays = spark.createDataFrame(rows, "code long, i string, o string").selectExpr("code", "date(i) check_in", "date(o) check_out")
+    found = quality.invalid_stays(stays)
+    assert sorted((r["code"], r["problem"]) for r in found.collect()) == [(2, "inverted"), (3, "missing_date")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Repartition") < plan.index("Filter")
