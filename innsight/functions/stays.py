@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Width, in days, of the buckets used to turn interval overlap into an
 # equi-join key.  A week keeps both sides' fan-out small for typical stays.
 BUCKET_DAYS = 7
+# Most reservations, on average, that one task holds in memory to drop copies.
+ROWS_PER_PART = 1_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -105,14 +107,19 @@ def nights_in_range(check_in, check_out, lo, hi_excl) -> Column:
     return F.greatest(F.datediff(stop, start), F.lit(0))
 
 
-def one_per_code(rows: DataFrame) -> DataFrame:
+def one_per_code(rows: DataFrame, key: str = "code") -> DataFrame:
     """Collapse copies of a reservation (rows sharing ``code``) to one row.
 
     Copies are rare, so a map-side partial aggregate would only spend time
     and memory without shrinking the shuffle; rows are hash-partitioned on
     ``code`` (an evenly spread key) and de-duplicated after the exchange.
+    A task holds all its codes in memory, so the number of partitions
+    follows the number of rows.
     """
-    return rows.repartition("code").dropDuplicates(["code"])
+    if rows.isStreaming:
+        return rows.repartition(key).dropDuplicates([key])
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PART))
+    return rows.repartition(parts, key).dropDuplicates([key])
 
 
 def distinct_stays(reservations: DataFrame, *columns: str) -> DataFrame:
