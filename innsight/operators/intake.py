@@ -67,7 +67,7 @@ def flag_requests(requests: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def new_keys(delivery: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of ``delivery`` (one per key) whose key is not in ``target`` yet."""
-    return delivery.dropDuplicates([key]).join(target.select(key), key, "left_anti")
+    return one_per_code(delivery, key).join(target.select(key), key, "left_anti")
 
 
 # The same results stated in DuckDB SQL.
