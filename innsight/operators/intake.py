@@ -36,11 +36,9 @@ def reservation_problem(known_room) -> F.Column:
     )
 
 
-def flag_reservations(reservations: DataFrame, rooms: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """One row per code (copies collapsed) with its ``problem``, null when valid."""
+def flag_reservations(reservations: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Every row, copies included, with its ``problem``, null when valid."""
     rows = reservations.select(*RESERVATION_COLUMNS)
-    if deduplicate:
-        rows = rows.transform(one_per_code)
     known = rooms.select(F.col("room_code").alias("_known")).distinct()
     joined = rows.join(known, rows["room_code"] == known["_known"], "left")
     return joined.select(*RESERVATION_COLUMNS, reservation_problem(F.col("_known").isNotNull()).alias("problem"))

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innsight import schemas
+from innsight.functions.stays import one_per_code
 from innsight.operators import intake
 from innsight.plans.batch_jobs import delivery, store_dir
 from innsight.sources.sinks import append_batch, read_batches, write_once
 from innsight.sources.tables import Tables
 
 
-def _split(df: DataFrame, is_clean, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean and quarantined rows once each; return both read back."""
+def _split(df: DataFrame, is_clean, clean_path: str, quarantine_path: str, tidy=lambda rows: rows) -> DataFrame:
+    """Write clean and quarantined rows once each, as ``tidy`` leaves them; return both read back."""
     spark = df.sparkSession
-    write_once(df.where(is_clean), clean_path)
-    write_once(df.where(~is_clean), quarantine_path)
+    write_once(tidy(df.where(is_clean)), clean_path)
+    write_once(tidy(df.where(~is_clean)), quarantine_path)
     return spark.read.parquet(clean_path).unionByName(spark.read.parquet(quarantine_path))
 
 
@@ -30,11 +31,15 @@ def rooms_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reservations_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reservation code with its problem; clean and quarantined tables."""
+    """One row per reservation code with its problem; clean and quarantined tables.
+
+    Copies have the same problem, so each table drops its own: the few rows
+    in quarantine don't take all others through a second shuffle.
+    """
     base = f"{store_dir(spark, data_dir)}/intake/reservations/{delivery(spark, data_dir, "rooms", "reservations")}"
     t = Tables(spark, data_dir)
     flagged = intake.flag_reservations(t.reservations, t.rooms)
-    return _split(flagged, F.col("problem").isNull(), f"{base}/clean", f"{base}/quarantine")
+    return _split(flagged, F.col("problem").isNull(), f"{base}/clean", f"{base}/quarantine", one_per_code)
 
 
 def requests_intake(spark: SparkSession, data_dir: str) -> DataFrame:

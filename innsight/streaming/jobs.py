@@ -36,7 +36,7 @@ def run_reservations_intake(
     stream = table_stream(spark, source, "reservations", schemas.RESERVATIONS, max_files).dropDuplicates(["code"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = intake.flag_reservations(batch, rooms, deduplicate=False).persist()
+        flagged = intake.flag_reservations(batch, rooms).persist()
         name = f"{batch_id:012d}"
         append_batch(flagged.where(F.col("problem").isNull()), f"{out}/clean", name, skip_empty=False)
         append_batch(flagged.where(F.col("problem").isNotNull()), f"{out}/quarantine", name, skip_empty=False)

@@ -56,3 +56,15 @@ def test_intake_follows_a_changed_table(spark, data_copy):
     assert jobs.rooms_intake(spark, data_copy).count() == 5
     pq.write_table(everything, path)
     assert jobs.rooms_intake(spark, data_copy).count() == everything.num_rows
+
+
+def test_quarantine_drops_copies_of_its_own_rows_only(spark, data_copy, monkeypatch):
+    given, drop = [], jobs.one_per_code
+
+    def noted(rows):
+        given.append({r["problem"] is None for r in rows.select("problem").distinct().collect()})
+        return drop(rows)
+
+    monkeypatch.setattr(jobs, "one_per_code", noted)
+    jobs.reservations_intake(spark, data_copy)
+    assert given == [{True}, {False}]
