@@ -366,16 +366,21 @@ def occupied_alternatives(offers: DataFrame, requests: DataFrame, reservations:
     """Alternative offers whose room is already taken for the requested dates.
 
     Alternatives ignore dates, so this flags the ones a guest could not
-    actually use, with the number of distinct stays blocking each.
+    actually use, with the number of distinct stays blocking each.  Many
+    requests are offered the same few rooms for the same dates, so stays are
+    counted once for each of these and never shuffled to meet them.
     """
+    ensure_checkpoint_dir(requests.sparkSession)
     alt = offers.where(F.col("match_kind") == "alternative").select("request_id", "option_no", "room_code")
     dated = requests.select("request_id", "begin_date", "end_date").where(
         F.col("begin_date").isNotNull() & F.col("end_date").isNotNull()
     )
-    pairs = blocking_pairs(alt.join(dated, "request_id"), reservations, ("room_code",), _request_span(requests))
-    return pairs.groupBy("request_id", "option_no", "room_code").agg(
-        F.countDistinct("code").alias("blocking_stays")
-    )
+    place = ["room_code", "begin_date", "end_date"]
+    wanted = alt.join(dated, "request_id").checkpoint(eager=True)
+    places = broadcast_if_small(wanted.select(*place).distinct(), MAX_BROADCAST_RANGES)
+    blocked = blocking_pairs(places, reservations, ("room_code",), _request_span(requests)).groupBy(*place).agg(
+        F.countDistinct("code").alias("blocking_stays"))
+    return wanted.join(blocked, place).select("request_id", "option_no", "room_code", "blocking_stays")
 
 
 def unmet_demand_by_night(requests: DataFrame, free: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from innsight.operators import bookings, pricing, search
+from innsight.operators import availability, bookings, pricing, search
 from tests.fixture import frames
 
 
@@ -67,3 +67,15 @@ def test_search_leaves_out_stays_without_a_name(spark):
     asked = t["searches"].withColumn("first_pat", F.lit("%"))
     assert search.search_reservations(asked, nameless, t["rooms"]).isEmpty()
     assert not search.search_reservations(asked, t["reservations"], t["rooms"]).isEmpty()
+
+
+def test_occupied_alternatives_counts_stays_once_for_equal_dates(spark):
+    t = frames(spark)
+    stay = t["reservations"].where("check_in < check_out").select("room_code", "check_in", "check_out").first()
+    # a thousand made-up requests that are offered the same taken room for the same dates
+    asked = spark.range(1000).select(F.col("id").alias("request_id"), F.lit(stay["check_in"]).alias("begin_date"), F.lit(stay["check_out"]).alias("end_date"))
+    offers = asked.select("request_id", F.lit(1).alias("option_no"), F.lit("alternative").alias("match_kind"), F.lit(stay["room_code"]).alias("room_code"))
+    found = availability.occupied_alternatives(offers, asked, t["reservations"])
+    assert found.count() == found.where("blocking_stays >= 1").count() == 1000
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan[plan.index("Aggregate"):]
