@@ -11,6 +11,8 @@ borders.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,23 @@ def scan_before(
     return joined.select(*df.columns, *outs)
 
 
+def _blocks(df: DataFrame, order: str, before: int, after: int, block_rows: int) -> DataFrame:
+    """Rows with their global position ``_pos``, in blocks of ``block_rows``.
+
+    Rows near a block edge are copied into the neighbouring block (not
+    ``_home`` there), so that every row has its neighbours in its own block.
+    """
+    from innsight.functions.ranking import dense_row_numbers
+
+    numbered = dense_row_numbers(df, [order], name="_pos")
+    block = F.floor((F.col("_pos") - 1) / block_rows)
+    offset = (F.col("_pos") - 1) - block * block_rows
+    home = numbered.withColumn("_block", block).withColumn("_home", F.lit(True))
+    halo_next = numbered.where((block_rows - 1 - offset) < before).withColumn("_block", block + 1).withColumn("_home", F.lit(False))
+    halo_prev = numbered.where(offset < after).withColumn("_block", block - 1).withColumn("_home", F.lit(False))
+    return home.unionByName(halo_next).unionByName(halo_prev)
+
+
 def sliding_neighbours(
     df: DataFrame,
     order: str,
@@ -88,19 +107,9 @@ def sliding_neighbours(
     """Add an array of ``value`` from the ``before`` rows preceding and ``after``
     rows following each row in one global ``order`` (the row itself left out).
 
-    Rows get a global position, fall into blocks of ``block_rows``, and the
-    rows near a block edge are copied into the neighbouring block, so each
-    window runs over one bounded block.
+    Each window runs over one bounded block of rows.
     """
-    from innsight.functions.ranking import dense_row_numbers
-
-    numbered = dense_row_numbers(df, [order], name="_pos")
-    block = F.floor((F.col("_pos") - 1) / block_rows)
-    offset = (F.col("_pos") - 1) - block * block_rows
-    home = numbered.withColumn("_block", block).withColumn("_home", F.lit(True))
-    halo_next = numbered.where((block_rows - 1 - offset) < before).withColumn("_block", block + 1).withColumn("_home", F.lit(False))
-    halo_prev = numbered.where(offset < after).withColumn("_block", block - 1).withColumn("_home", F.lit(False))
-    rows = home.unionByName(halo_next).unionByName(halo_prev)
+    rows = _blocks(df, order, before, after, block_rows)
     w = Window.partitionBy("_block").orderBy("_pos")
     prev_vals = F.collect_list(value).over(w.rowsBetween(-before, -1))
     next_vals = F.collect_list(value).over(w.rowsBetween(1, after))
@@ -111,6 +120,41 @@ def sliding_neighbours(
     )
 
 
+def sliding_median(
+    df: DataFrame,
+    order: str,
+    value: str,
+    before: int,
+    after: int,
+    out: str = "median",
+    block_rows: int = 100_000,
+) -> DataFrame:
+    """Add the median of the int column ``value`` over the same rows as :func:`sliding_neighbours`.
+
+    For an even number of neighbours it is the lower middle value, without any
+    it is null.  All medians of a block are taken at once from sorted arrays.
+    """
+    columns = df.columns
+
+    def medians(table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(np.argsort(table.column("_pos").to_numpy())))
+        values, n = table.column(value).to_numpy(), table.num_rows
+        beyond = np.iinfo(np.int32).max
+        padded = np.concatenate([np.full(before, beyond), values, np.full(after, beyond)]).astype(np.int32)
+        near = np.lib.stride_tricks.sliding_window_view(padded, before + 1 + after)
+        at = np.arange(n)
+        count = np.minimum(at, before) + np.minimum(n - 1 - at, after)
+        found = np.empty(n, np.int32)
+        for i in range(0, n, 8192):
+            ordered = np.sort(np.delete(near[i:i + 8192], before, axis=1), axis=1)
+            middle = np.maximum((count[i:i + 8192] + 1) // 2 - 1, 0)
+            found[i:i + 8192] = ordered[np.arange(len(ordered)), middle]
+        return table.select(columns).append_column(out, pa.array(found, mask=count == 0)).filter(table.column("_home"))
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    return _blocks(df, order, before, after, block_rows).groupBy("_block").applyInArrow(medians, f"{kinds}, `{out}` int")
+
+
 def interval_chains(
     df: DataFrame, group: list[str], start: str, end: str, tiebreak: str, partitions: int | None = None
 ) -> DataFrame:

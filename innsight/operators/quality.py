@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.scans import scan_before, sliding_neighbours
+from innsight.functions.scans import scan_before, sliding_median
 from innsight.functions.stays import dated_stays, distinct_stays, night_dates
 from innsight.functions.text import trimmed
 from innsight.session import ensure_checkpoint_dir
@@ -165,10 +165,8 @@ def late_entered_stays(reservations: DataFrame, neighbours: int = 50, max_days:
     """
     stays = distinct_stays(reservations, "check_in").where(F.col("check_in").isNotNull())
     with_days = stays.withColumn("_d", F.unix_date("check_in"))
-    near = sliding_neighbours(with_days, "code", "_d", neighbours, neighbours, out="_near")
-    ordered = F.array_sort("_near")
-    mid = F.element_at(ordered, ((F.size(ordered) + 1) / 2).cast("int"))
-    ref = near.where(F.size("_near") > 0).withColumn("reference_date", F.date_from_unix_date(mid))
+    near = sliding_median(with_days, "code", "_d", neighbours, neighbours)
+    ref = near.withColumn("reference_date", F.date_from_unix_date("median"))
     return ref.where(F.datediff("reference_date", "check_in") > max_days).select("code", "check_in", "reference_date")
 
 

@@ -6,7 +6,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from innsight.functions.ranking import dense_row_numbers
-from innsight.functions.scans import scan_before, sliding_neighbours
+from innsight.functions.scans import scan_before, sliding_median, sliding_neighbours
 
 
 def test_scan_before_matches_brute_force(spark):
@@ -86,3 +86,13 @@ def test_number_by_rank_across_blocks(spark):
         ranks = sorted(r for gg, r in rows if gg == g)
         for i, r in enumerate(ranks):
             assert got[(g, r)] == i + 1
+
+
+def test_sliding_median_across_blocks(spark):
+    rows = [(i * 3, (i * 7919) % 101 - 50) for i in range(60)]
+    df = spark.createDataFrame(rows, "code long, v int")
+    got = {r["code"]: r["mid"] for r in sliding_median(df, "code", "v", 5, 4, out="mid", block_rows=17).collect()}
+    values = [v for _, v in rows]
+    near = [sorted(values[max(0, i - 5):i] + values[i + 1:i + 5]) for i in range(60)]
+    assert got == {rows[i][0]: x[(len(x) + 1) // 2 - 1] for i, x in enumerate(near)}
+    assert [r["median"] for r in sliding_median(df.limit(1), "code", "v", 5, 4).collect()] == [None]
