@@ -107,6 +107,11 @@ def nights_in_range(check_in, check_out, lo, hi_excl) -> Column:
     return F.greatest(F.datediff(stop, start), F.lit(0))
 
 
+def part_count(rows: DataFrame) -> int:
+    """Partitions that give each at most ROWS_PER_PART rows on average, and every core one."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PART))
+
+
 def one_per_code(rows: DataFrame, key: str = "code") -> DataFrame:
     """Collapse copies of a reservation (rows sharing ``code``) to one row.
 
@@ -118,8 +123,7 @@ def one_per_code(rows: DataFrame, key: str = "code") -> DataFrame:
     """
     if rows.isStreaming:
         return rows.repartition(key).dropDuplicates([key])
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_PART))
-    return rows.repartition(parts, key).dropDuplicates([key])
+    return rows.repartition(part_count(rows), key).dropDuplicates([key])
 
 
 def distinct_stays(reservations: DataFrame, *columns: str) -> DataFrame:

@@ -6,57 +6,68 @@ dates, over-full rooms, double bookings, odd rates and stays entered late.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.scans import scan_before, sliding_median
-from innsight.functions.stays import dated_stays, distinct_stays, night_dates
+from innsight.functions.stays import dated_stays, distinct_stays, month_starts, night_dates, part_count
 from innsight.functions.text import trimmed
 from innsight.session import ensure_checkpoint_dir
 
+# Groups of rooms and months that a task looks at one after another, so that it holds few stays at once.
+PARTS_PER_TASK = 4
+
 
 def _valid_stays(reservations: DataFrame, *columns: str) -> DataFrame:
     return dated_stays(reservations, "room_code", *columns).where(F.col("check_out") > F.col("check_in"))
 
 
+def _monthly_clashes(table: pa.Table) -> pa.Table:
+    """Stays of whole (room, month) groups with the clashes that begin in that month, if any."""
+    code, month, start, stop = (table.column(c).to_numpy().astype(np.int64) for c in ("code", "month", "start", "stop"))
+    room = table.column("room_code").combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    order = np.lexsort((code, month, room))
+    code, month, start, stop, room = (x[order] for x in (code, month, start, stop, room))
+    fresh = np.ones(len(code), bool)  # copies of a reservation lie side by side
+    fresh[1:] = (code[1:] != code[:-1]) | (month[1:] != month[:-1]) | (room[1:] != room[:-1])
+    order, month, start, stop, room = (x[fresh] for x in (order, month, start, stop, room))
+    opens = np.ones(len(month), bool)
+    opens[1:] = (month[1:] != month[:-1]) | (room[1:] != room[:-1])
+    group = np.cumsum(opens) << 32
+    starts, stops = np.sort(group + start), np.sort(group + stop)
+    begun = np.searchsorted(starts, group + stop)
+    here = begun - np.searchsorted(stops, group + start, side="right") - 1
+    later = begun - np.searchsorted(starts, group + month)
+    clashes = np.where(start >= month, here, later)
+    found = clashes > 0
+    return table.select(["code", "room_code", "check_in", "check_out"]).take(pa.array(order[found])).append_column(
+        "clashes", pa.array(clashes[found]))
+
+
 def double_bookings(reservations: DataFrame) -> DataFrame:
     """Stays sharing their room with another stay on some night.
 
-    ``clashes`` is counted without pairing stays: with per-room running
-    counts of check-ins and check-outs by day, a stay ``[i, o)`` clashes
-    with (check-ins before ``o``) - (check-outs on or before ``i``) - 1
-    others.  The running counts are over days, so their windows are bounded
-    by the calendar, not by how many stays a room has.  ``first_clash`` is
+    ``clashes`` is counted without pairing stays.  Every stay goes to the months
+    it touches, and a clash counts in the month of the later check-in.  There a
+    stay ``[i, o)`` clashes with (check-ins before ``o``) - (check-outs on or
+    before ``i``) - 1 others, or, if it began in an earlier month, with the
+    month's check-ins before ``o``.  So stays are shuffled once, copies
+    included, and the busiest room is spread over its months.  ``first_clash`` is
     the smallest other code holding one of the stay's nights, read from the
     two smallest codes of each (room, night), which a partial top-2 keeps
     small before any shuffle.
     """
-    stays = _valid_stays(reservations).where(F.col("room_code").isNotNull())
-    events = stays.select(
-        "room_code",
-        F.explode(
-            F.array(
-                F.struct(F.col("check_in").alias("day"), F.lit(1).alias("n_in"), F.lit(0).alias("n_out")),
-                F.struct(F.col("check_out").alias("day"), F.lit(0).alias("n_in"), F.lit(1).alias("n_out")),
-            )
-        ).alias("e"),
-    ).select("room_code", "e.*")
-    days = events.groupBy("room_code", "day").agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))
-    w = Window.partitionBy("room_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    cum = days.select(
-        "room_code", "day",
-        (F.sum("n_in").over(w) - F.col("n_in")).alias("ins_before"),
-        F.sum("n_out").over(w).alias("outs_upto"),
-    )
-    at_out = cum.select("room_code", F.col("day").alias("check_out"), "ins_before")
-    at_in = cum.select("room_code", F.col("day").alias("check_in"), "outs_upto")
-    counted = (
-        stays.join(at_out, ["room_code", "check_out"])
-        .join(at_in, ["room_code", "check_in"])
-        .withColumn("clashes", (F.col("ins_before") - F.col("outs_upto") - 1).cast("long"))
-        .where(F.col("clashes") > 0)
-        .select("code", "room_code", "check_in", "check_out", "clashes")
-    )
+    stays = reservations.where("check_in < check_out and room_code is not null").select(
+        "code", "room_code", "check_in", "check_out", F.unix_date("check_in").alias("start"), F.unix_date("check_out").alias("stop"),
+        F.explode(month_starts("check_in", F.date_sub("check_out", 1))).alias("month"))
+    parts = part_count(reservations)
+    months = stays.withColumn("month", F.unix_date("month")).withColumn(
+        "part", F.pmod(F.xxhash64("room_code", "month"), F.lit(parts * PARTS_PER_TASK)))
+    counted = months.repartition(parts, "part").groupBy("part").applyInArrow(
+        _monthly_clashes, "code long, room_code string, check_in date, check_out date, clashes long",
+    ).groupBy("code", "room_code", "check_in", "check_out").agg(F.sum("clashes").alias("clashes"))
     ensure_checkpoint_dir(reservations.sparkSession)
     counted = counted.checkpoint(eager=True)
     # a stay without clashes holds its nights alone, so only clashing stays

@@ -33,3 +33,25 @@ def test_invalid_stays_drops_copies_among_problems_only(spark):
     assert sorted((r["code"], r["problem"]) for r in found.collect()) == [(2, "inverted"), (3, "missing_date")]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Repartition") < plan.index("Filter")
+
+
+def test_double_bookings_shuffle_the_stays_once(spark):
+    # long stays and copies across the ends of months, in two rooms
+    stays = spark.sql("""
+        select code, if(code % 3 = 0, 'R1', 'R2') room_code, date_add(date'2024-01-20', int(code * 37 % 90)) check_in,
+               date_add(date'2024-01-21', int(code * 37 % 90 + code * 11 % 50)) check_out
+        from (select id as code from range(40) union all select id from range(5))""")
+    rows = {r["code"]: r for r in stays.collect()}.values()
+    want = {}
+    for a in rows:
+        others = [b["code"] for b in rows if b["room_code"] == a["room_code"] and b["code"] != a["code"]
+                  and a["check_in"] < b["check_out"] and b["check_in"] < a["check_out"]]
+        if others:
+            want[a["code"]] = (len(others), min(others))
+    saved = []
+    checkpoint = type(stays).checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(stays), "checkpoint", lambda df, eager=True: saved.append(df) or checkpoint(df, eager))
+        found = quality.double_bookings(stays).collect()
+    assert {r["code"]: (r["clashes"], r["first_clash"]) for r in found} == want
+    assert "Join" not in saved[0]._jdf.queryExecution().optimizedPlan().toString()
