@@ -79,3 +79,17 @@ def test_occupied_alternatives_counts_stays_once_for_equal_dates(spark):
     assert found.count() == found.where("blocking_stays >= 1").count() == 1000
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan[plan.index("Aggregate"):]
+
+
+def test_offers_are_priced_without_being_shuffled(spark):
+    offers = spark.createDataFrame([(1, 1, "R1", "exact", 100)], "request_id long, option_no int, room_code string, match_kind string, base_price int")
+    requests = spark.sql("select 1L request_id, date'2024-06-03' begin_date, date'2024-06-05' end_date")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quotes = pricing.offer_quotes(offers, requests.union(requests.selectExpr("request_id + 1", "begin_date", "end_date")))
+        plan = quotes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert [int(r["total_cost"]) for r in quotes.collect()] == [200]
