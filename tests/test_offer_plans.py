@@ -93,3 +93,12 @@ def test_offers_are_priced_without_being_shuffled(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert [int(r["total_cost"]) for r in quotes.collect()] == [200]
+
+
+def test_conflicts_drop_copies_before_stays_meet_requests(spark):
+    requests = spark.sql("select id request_id, date'2024-06-03' begin_date, date'2024-06-05' end_date from range(3)")
+    stays = spark.sql("select 7L code, 'R1' room_code, date'2024-06-04' check_in, date'2024-06-06' check_out from range(2)")
+    found = availability.stay_conflicts(requests, stays)
+    assert sorted(map(tuple, found.collect())) == [(i, "R1", 7) for i in range(3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Join") < plan.index("Aggregate")
