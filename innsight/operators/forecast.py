@@ -16,6 +16,7 @@ from innsight.functions.stays import dated_stays, night_dates
 from innsight.functions.text import tidy
 from innsight.operators import cancellations as cancel_ops
 from innsight.operators.occupancy import occupancy_by_month
+from innsight.session import ensure_checkpoint_dir
 
 
 def _add_months(d: dt.date, n: int) -> dt.date:
@@ -39,7 +40,9 @@ def occupancy_forecast(
     """
     first = _add_months(as_of.replace(day=1), -12 * history_years)
     last = _add_months(as_of.replace(day=1), horizon_months - 1)
-    monthly = occupancy_by_month(rooms, reservations, first, last).select("room_code", "month_start", "occupancy")
+    ensure_checkpoint_dir(reservations.sparkSession)
+    # all averages below read these few months per room, so the stays are read once
+    monthly = occupancy_by_month(rooms, reservations, first, last).select("room_code", "month_start", "occupancy").checkpoint()
     start = as_of.replace(day=1)
     past = monthly.where(F.col("month_start") < F.lit(start))
     season = past.groupBy("room_code", F.month("month_start").alias("m")).agg(F.avg("occupancy").alias("room_season"))

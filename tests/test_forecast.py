@@ -95,3 +95,12 @@ def test_cancellation_model_keeps_real_segment_signal(spark):
     got = {r["seg_month"]: r["risk"] for r in rate.collect()}
     assert abs(got[7] - 0.3) < 0.03
     assert abs(got[1] - 0.02) < 0.01
+
+
+def test_forecasts_read_the_stays_once(spark):
+    as_of = dt.date(2024, 6, 1)
+    rooms = spark.sql("select 'R1' room_code")
+    stays = spark.sql("select id code, 'R1' room_code, date_add(date'2023-06-01', int(id)) check_in, date_add(date'2023-06-02', int(id)) check_out from range(300)")
+    found = forecast.occupancy_forecast(rooms, stays, as_of)
+    assert "Repartition" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() > 5
