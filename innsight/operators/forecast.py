@@ -105,8 +105,9 @@ def demand_forecast_by_night(
     """
     last = as_of + dt.timedelta(days=horizon_days - 1)
     hist_first = as_of - dt.timedelta(days=364 * history_years)
-    sold = nightly_room_nights(reservations, hist_first, last)
     spark = reservations.sparkSession
+    ensure_checkpoint_dir(spark)
+    sold = nightly_room_nights(reservations, hist_first, last).checkpoint()  # one row per night, read several times
     grid = spark.range(1).select(F.explode(F.sequence(F.lit(as_of), F.lit(last))).alias("night"))
     lags = [364 * year + week for year in range(1, history_years + 1) for week in (-7, 0, 7)]
     years_back = F.ceil(F.datediff(F.lit(as_of), "past") / 364)

@@ -101,6 +101,7 @@ def test_forecasts_read_the_stays_once(spark):
     as_of = dt.date(2024, 6, 1)
     rooms = spark.sql("select 'R1' room_code")
     stays = spark.sql("select id code, 'R1' room_code, date_add(date'2023-06-01', int(id)) check_in, date_add(date'2023-06-02', int(id)) check_out from range(300)")
-    found = forecast.occupancy_forecast(rooms, stays, as_of)
-    assert "Repartition" not in found._jdf.queryExecution().optimizedPlan().toString()
-    assert found.count() > 5
+    requests = spark.sql("select date'2024-06-03' begin_date, date'2024-06-05' end_date")
+    for found in (forecast.occupancy_forecast(rooms, stays, as_of), forecast.demand_forecast_by_night(requests, stays, as_of)):
+        assert "Repartition" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert found.count() > 5
